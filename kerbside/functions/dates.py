@@ -77,11 +77,12 @@ def utc_instant(c: Column | str) -> Column:
     return F.timestampadd("MINUTE", -zone_minutes(col), wall_clock(col))
 
 
-# English month abbreviations and their numbers.
-_MONTHS = F.create_map(*[
-    F.lit(x) for i, m in enumerate(["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"], 1)
-    for x in (m, i)
-])
+# English month abbreviations, in calendar order.
+MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _months() -> Column:
+    return F.create_map(*[F.lit(x) for i, m in enumerate(MONTH_NAMES, 1) for x in (m, i)])
 
 # 'Tue Jan 01 00:00:00 EST 2013': weekday, month, day, clock, zone, year.
 MODIFIED_ON = r"^[A-Za-z]{3} ([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([A-Z]{3}) ([0-9]{4})$"
@@ -98,7 +99,7 @@ def service_time_utc(c: Column | str) -> Column:
     for name, offset in ZONE_HOURS.items():
         if name != "EST":
             hours = hours.when(zone == name, F.lit(offset))
-    month = F.element_at(_MONTHS, F.initcap(F.regexp_extract(col, MODIFIED_ON, 1)))
+    month = F.element_at(_months(), F.initcap(F.regexp_extract(col, MODIFIED_ON, 1)))
     iso = F.format_string(
         "%s-%02d-%02d %s", F.regexp_extract(col, MODIFIED_ON, 5), month,
         F.regexp_extract(col, MODIFIED_ON, 2).cast("int"), F.regexp_extract(col, MODIFIED_ON, 3),

@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters that count as white space when trimming: the same set as Python's str.isspace,
 # i.e. ASCII space and controls, the information separators, NEL and every Unicode separator.
@@ -80,12 +81,12 @@ def _collapse(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_udf(s: pd.Series) -> pd.Series:
     return s.map(_fold, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _collapse_udf(s: pd.Series) -> pd.Series:
     return s.map(_collapse, na_action="ignore")
 

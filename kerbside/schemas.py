@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 PRODUCT = (
     "struct<type:string,productYear:string,productMake:string,productModel:string,"
     "manufacturer:string,size:string>"
@@ -28,7 +26,7 @@ DEPRECATED_STATION_COLUMNS = [
     "groups_with_access_code_fr",
 ]
 
-STATION_FEED = T._parse_datatype_string(
+STATION_FEED = (
     "id bigint, request_id bigint, page int, rec_pos int, fetched_at timestamp_ntz, "
     "station_name string, fuel_type_code string, status_code string, street_address string, "
     "city string, state string, zip string, country string, latitude double, longitude double, "
@@ -41,14 +39,14 @@ STATION_FEED = T._parse_datatype_string(
     "ng_psi string, ng_vehicle_class string, cng_vehicle_class string, lng_vehicle_class string"
 )
 
-COMPLAINT_FEED = T._parse_datatype_string(
+COMPLAINT_FEED = (
     "odiNumber bigint, request_id bigint, manufacturer string, crash boolean, fire boolean, "
     "numberOfInjuries int, numberOfDeaths int, dateOfIncident string, dateComplaintFiled string, "
     f"vin string, components string, summary string, products array<{PRODUCT}>, "
     "ingested_at timestamp_ntz"
 )
 
-VEHICLE_SPECS = T._parse_datatype_string(
+VEHICLE_SPECS = (
     "id bigint, request_id bigint, year int, make string, model string, baseModel string, "
     "VClass string, drive string, trany string, cylinders int, displ double, fuelType string, "
     "atvType string, evMotor string, city08 int, highway08 int, comb08 int, combE double, "
@@ -56,18 +54,19 @@ VEHICLE_SPECS = T._parse_datatype_string(
     f"emissionsList {EMISSIONS}, fetched_at timestamp_ntz"
 )
 
-API_RESPONSES = T._parse_datatype_string(
+API_RESPONSES = (
     "response_id bigint, request_id bigint, endpoint string, url string, status_code int, "
     "content_type string, fetched_at timestamp_ntz, body string"
 )
 
-FETCH_REQUESTS = T._parse_datatype_string(
+FETCH_REQUESTS = (
     "request_id bigint, dataset string, access string, fuel_type string, state string, "
     "make string, model string, model_year string, vehicle_id bigint, accept_header string, "
     "requested_at timestamp_ntz"
 )
 
-TABLES: dict[str, T.StructType] = {
+# Declared schemas as DDL strings; spark.read.schema accepts them directly.
+TABLES: dict[str, str] = {
     "station_feed": STATION_FEED,
     "complaint_feed": COMPLAINT_FEED,
     "vehicle_specs": VEHICLE_SPECS,
