@@ -74,7 +74,7 @@ def utc_instant(c: Column | str) -> Column:
     '2026-03-01T10:00:00-05:00' gives 2026-03-01 15:00:00. Unreadable text and null give null.
     """
     col = _col(c)
-    return F.timestampadd("MINUTE", -zone_minutes(col), wall_clock(col))
+    return F.timestamp_add("MINUTE", -zone_minutes(col), wall_clock(col))
 
 
 # English month abbreviations, in calendar order.
@@ -105,7 +105,7 @@ def service_time_utc(c: Column | str) -> Column:
         F.regexp_extract(col, MODIFIED_ON, 2).cast("int"), F.regexp_extract(col, MODIFIED_ON, 3),
     )
     local = F.when(month.isNotNull(), iso.try_cast("timestamp_ntz"))
-    return F.when(col.rlike(MODIFIED_ON), F.timestampadd("HOUR", -hours, local))
+    return F.when(col.rlike(MODIFIED_ON), F.timestamp_add("HOUR", -hours, local))
 
 
 def week_start(c: Column | str) -> Column:
