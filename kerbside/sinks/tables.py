@@ -4,9 +4,10 @@ Versioned table: every update writes a complete new version ``v00000012`` (stage
 into place with one rename); readers take the highest version. A stopped update leaves only
 a staging folder, so readers never see a half-written table. Older versions stay as history.
 
-History table: one folder per snapshot date ``<date_col>=YYYY-MM-DD``, and inside it one folder
-per published batch. Appending adds a batch folder; replacing a date swaps the whole date
-folder in one rename, so a date is never seen half written.
+History table: one folder per snapshot date ``<date_col>=YYYY-MM-DD`` holding generations, each
+holding published batches. Appending adds a batch to the current generation; replacing a date
+adds a complete new generation in one rename. Readers see the newest generation of each date,
+so a date is never seen half written.
 """
 
 from __future__ import annotations
@@ -126,6 +127,35 @@ class HistoryTable:
             if files.rename(spark, staged, target):
                 return target
 
+    def replace_many(self, spark: SparkSession, df: DataFrame) -> list[str]:
+        """Replace every date present in ``df`` (one Spark write, then one rename per date)."""
+        files.mkdirs(spark, self.path)
+        staged = files.staging_path(self.path, "replace-")
+        cols = [c for c in self.columns if c != self.date_col] + [self.date_col]
+        self._bind(df).select(*cols).write.partitionBy(self.date_col).mode("errorifexists").parquet(staged)
+        done = []
+        for name in sorted(files.list_names(spark, staged)):
+            if not name.startswith(f"{self.date_col}="):
+                continue
+            day_dir = f"{self.path}/{name}"
+            src = f"{staged}/{name}"
+            files.mkdirs(spark, f"{src}-gen")
+            if not files.rename(spark, src, f"{src}-gen/batch=0"):
+                raise RuntimeError(f"could not stage {src}")
+            while True:
+                gens = self._generations(spark, day_dir)
+                target = f"{day_dir}/gen={(gens[-1] + 1 if gens else 1):08d}"
+                if files.rename(spark, f"{src}-gen", target):
+                    done.append(target)
+                    break
+        return done
+
+    def _bind(self, df: DataFrame) -> DataFrame:
+        missing = [c for c in self.columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"snapshot lacks columns: {', '.join(missing)}")
+        return df.select(*self.columns)
+
     def current_paths(self, spark: SparkSession) -> list[str]:
         paths = []
         for name in sorted(files.list_names(spark, self.path)):
