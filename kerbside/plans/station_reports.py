@@ -65,13 +65,23 @@ def station_open_cohorts(registry: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_stations_by_network(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct electric station ids per network (all landings).
+def approx_distinct_stations_by_network(feed: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
+    """Distinct electric station ids per network (all landings), estimated with HyperLogLog++.
 
-    The sketch has a fixed size per group and task; with rsd 0.01 counts are exact in practice
-    below a few hundred and within about 2-3% beyond.
+    The sketch has a fixed size per group and task (relative error ``rsd``). Small groups, whose
+    estimate is under ``exact_below``, are recounted exactly from their distinct (network, id)
+    pairs: that recount touches at most ``exact_below`` pairs per small group and task, so it
+    stays cheap while making every small count exact.
     """
-    return electric(feed).groupBy("ev_network").agg(F.approx_count_distinct("id", rsd).alias("approx_stations"))
+    rows = electric(feed).select("ev_network", "id")
+    estimate = rows.groupBy("ev_network").agg(F.approx_count_distinct("id", rsd).alias("approx_stations"))
+    small = estimate.filter(F.col("approx_stations") < exact_below).select(F.col("ev_network").alias("_net"))
+    picked = rows.join(small, rows["ev_network"].eqNullSafe(small["_net"]), "left_semi")
+    exact = picked.distinct().groupBy("ev_network").agg(F.count(F.lit(1)).alias("_exact"))
+    out = estimate.join(exact, estimate["ev_network"].eqNullSafe(exact["ev_network"]), "left")
+    return out.select(
+        estimate["ev_network"], F.coalesce(F.col("_exact"), F.col("approx_stations")).alias("approx_stations")
+    )
 
 
 def station_version_changes(feed: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ class HistoryTable:
         return sorted(gens)
 
     def _prepare(self, df: DataFrame) -> DataFrame:
-        missing = [c for c in self.columns if c not in df.columns]
+        missing = [c for c in self.columns if c not in df.columns and c != self.date_col]
         if missing:
             raise ValueError(f"snapshot lacks columns: {', '.join(missing)}")
         # Bind by name: the stored order is the table's, whatever the input order.

@@ -111,15 +111,18 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int =
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for row in pdf.to_dict("records"):
+            clean = pdf.astype(object).where(pdf.notna(), None)
+            for row in clean.to_dict("records"):
                 status, ctype, body, error = transport(row)
                 out.append({
                     "request_id": row["request_id"], "endpoint": row["dataset"], "url": _landed_url(row["url"]),
                     "status_code": status, "content_type": ctype,
                     "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "body": body, "error": error,
                 })
-            yield pd.DataFrame(out, columns=["request_id", "endpoint", "url", "status_code", "content_type",
-                                             "fetched_at", "body", "error"])
+            frame = pd.DataFrame(out, columns=["request_id", "endpoint", "url", "status_code", "content_type",
+                                               "fetched_at", "body", "error"])
+            frame["status_code"] = frame["status_code"].astype("Int32")
+            yield frame
 
     spread = requests.repartition(partitions, "request_id")
     return spread.mapInPandas(fetch, LANDED_SCHEMA)
