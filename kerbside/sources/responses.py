@@ -83,12 +83,13 @@ def envelope_array(endpoint: Column, doc: Column) -> Column:
     return out
 
 
-def response_validation(responses: DataFrame) -> DataFrame:
-    """Status and record count of every distinct response.
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Every landed response row with its ``status`` and ``records`` (no deduplication).
 
     Status: 'http_error' (status code not 200), 'not_json' (not exactly one JSON value),
     'no_records' (not an object, or no record array for stations and complaints), 'ok'.
-    Classification is narrow; only the small result is deduplicated by response_id.
+    Records: the array length for usable stations and complaints bodies, 1 for a usable
+    vehicle body, 0 otherwise. The content type is not consulted.
     """
     rows = with_json(responses)
     arr = envelope_array(F.col("endpoint"), F.col("_json"))
@@ -100,12 +101,17 @@ def response_validation(responses: DataFrame) -> DataFrame:
         .when(enveloped & arr.isNull(), F.lit("no_records"))
         .otherwise(F.lit("ok"))
     )
-    records = (
-        F.when(status != "ok", F.lit(0))
-        .when(enveloped, F.size(arr))
-        .otherwise(F.lit(1))
-    )
-    out = rows.select("response_id", "request_id", "endpoint", status.alias("status"), records.cast("int").alias("records"))
+    records = F.when(status != "ok", F.lit(0)).when(enveloped, F.size(arr)).otherwise(F.lit(1))
+    out = rows.withColumns({"status": status, "records": records.cast("int")})
+    return out.drop("_kind", "_json")
+
+
+def response_validation(responses: DataFrame) -> DataFrame:
+    """Status and record count of every distinct response.
+
+    Classification is narrow; only the small result is deduplicated by response_id.
+    """
+    out = classify_responses(responses).select("response_id", "request_id", "endpoint", "status", "records")
     return out.dropDuplicates(["response_id"])
 
 

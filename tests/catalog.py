@@ -12,6 +12,7 @@ from kerbside.plans import (
     vehicle_reports,
 )
 from kerbside.sources import requests, responses, xml
+from kerbside.streaming import jobs as streams
 
 QUERIES = {
     "parse_complaint_dates": complaints.run_parse_complaint_dates,
@@ -75,4 +76,8 @@ QUERIES = {
     "connector_trend_by_snapshot": station_history.run_connector_trend_by_snapshot,
     "request_table": requests.run_request_table,
     "fetch_api_responses": requests.run_fetch_api_responses,
+    "station_registry_stream": streams.run_station_registry_stream,
+    "complaint_component_stream": streams.run_complaint_component_stream,
+    "responses_stream_quarantine": streams.run_responses_stream_quarantine,
+    "windowed_complaint_counts": streams.run_windowed_complaint_counts,
 }
