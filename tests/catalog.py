@@ -6,6 +6,7 @@ from kerbside.plans import (
     jobs,
     landing,
     registry,
+    similarity,
     station_history,
     station_reports,
     stations,
@@ -76,6 +77,9 @@ QUERIES = {
     "connector_trend_by_snapshot": station_history.run_connector_trend_by_snapshot,
     "request_table": requests.run_request_table,
     "fetch_api_responses": requests.run_fetch_api_responses,
+    "summary_near_duplicates": similarity.run_summary_near_duplicates,
+    "station_duplicate_clusters": similarity.run_station_duplicate_clusters,
+    "approx_top_components": similarity.run_approx_top_components,
     "station_registry_stream": streams.run_station_registry_stream,
     "complaint_component_stream": streams.run_complaint_component_stream,
     "responses_stream_quarantine": streams.run_responses_stream_quarantine,
