@@ -5,6 +5,7 @@ from kerbside.plans import (
     complaints,
     jobs,
     landing,
+    learning,
     registry,
     similarity,
     station_history,
@@ -77,6 +78,11 @@ QUERIES = {
     "connector_trend_by_snapshot": station_history.run_connector_trend_by_snapshot,
     "request_table": requests.run_request_table,
     "fetch_api_responses": requests.run_fetch_api_responses,
+    "crash_from_summary": learning.run_crash_from_summary,
+    "component_from_summary": learning.run_component_from_summary,
+    "ev_range_regression": learning.run_ev_range_regression,
+    "complaint_topic_clusters": learning.run_complaint_topic_clusters,
+    "station_geo_clusters": learning.run_station_geo_clusters,
     "summary_near_duplicates": similarity.run_summary_near_duplicates,
     "station_duplicate_clusters": similarity.run_station_duplicate_clusters,
     "approx_top_components": similarity.run_approx_top_components,
