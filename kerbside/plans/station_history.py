@@ -27,6 +27,7 @@ from kerbside.plans.stations import (
     profiled_columns,
     read_feed,
 )
+from kerbside.session import checkpointed
 from kerbside.schemas import DEPRECATED_STATION_COLUMNS, STATION_LANDING
 
 MONTH = "_month"
@@ -64,7 +65,8 @@ def clean_stations_per_month(feed: DataFrame) -> DataFrame:
         F.col("state").isNotNull() & F.col("access_code").isNotNull() & F.col("city").isNotNull()
         & ~has_unicode_digit("city")
     )
-    rows = normalize_fields(rows)
+    # Checkpointed once: the per-month quantile and the rows it filters both read these rows.
+    rows = checkpointed(normalize_fields(rows))
     cut = rows.groupBy(MONTH).agg(F.percentile(F.col("ev_level2_evse_num").cast("double"), F.lit(0.75)).alias("_q"))
     rows = rows.join(F.broadcast(cut), MONTH).filter(F.col("ev_level2_evse_num") < F.col("_q")).drop("_q")
     rows = rows.withColumn("ev_connector_types", F.explode_outer("ev_connector_types"))

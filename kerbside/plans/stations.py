@@ -38,6 +38,7 @@ from kerbside.operators.cleaning import (
 from kerbside.operators.dedup import distinct_rows, first_per_key
 from kerbside.operators.joins import left_lookup_join
 from kerbside.operators.quantiles import quantile_value
+from kerbside.session import checkpointed
 from kerbside.schemas import CONNECTOR_COUNT_COLUMNS, DEPRECATED_STATION_COLUMNS, STATION_LANDING
 from kerbside.tables import read_table
 
@@ -158,10 +159,14 @@ def explode_connectors(feed: DataFrame) -> DataFrame:
     return feed.select("id", *ORDER, F.explode_outer("ev_connector_types").alias("connector"))
 
 
-def clean_stations(feed: DataFrame, as_of: dt.date | None = None, drop: list[str] | None = None) -> DataFrame:
+def clean_stations(feed: DataFrame, as_of: dt.date | None = None, drop: list[str] | None = None,
+                   materialize: bool = True) -> DataFrame:
     """Raw station feed to one row per electric station record and connector (see module doc).
 
     ``drop`` overrides the profiled column list (used when a caller profiles once for many runs).
+    With ``materialize`` the typed rows before the quantile cut are checkpointed to the shared
+    checkpoint folder: the quantile and the rows it filters then read them back instead of
+    re-running the dedup and lookup shuffles, and lineage back to the feed is cut.
     """
     as_of = as_of or dt.date.today()
     drop = columns_to_drop(feed) if drop is None else drop
@@ -174,6 +179,8 @@ def clean_stations(feed: DataFrame, as_of: dt.date | None = None, drop: list[str
     rows = left_lookup_join(rows.drop("state"), lookup, "city").withColumnRenamed("_first_state", "state")
     rows = row_filters(rows)
     rows = normalize_fields(rows)
+    if materialize:
+        rows = checkpointed(rows)
     qv = quantile_value(rows, "ev_level2_evse_num", 0.75)
     rows = rows.filter(F.col("ev_level2_evse_num") < qv)
     rows = rows.withColumn("ev_connector_types", F.explode_outer("ev_connector_types"))

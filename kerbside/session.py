@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -62,3 +62,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in base:
         base = "file://" + os.path.abspath(base)
     return f"{base}/kerbside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back (eager), which cuts its
+    lineage and keeps later steps from recomputing it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
