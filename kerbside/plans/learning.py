@@ -129,8 +129,12 @@ def ev_range_regression(specs: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["combE", "inv_combE"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label"),
     ])
-    model = pipeline.fit(evs.filter(~held_out("id")))
-    return model.transform(evs.filter(held_out("id"))).select("id", F.col("prediction").alias("predicted_range"))
+    train, test = evs.filter(~held_out("id")), evs.filter(held_out("id"))
+    if train.isEmpty():
+        # Nothing to learn from: every held-out vehicle is returned without a prediction.
+        return test.select("id", F.lit(None).cast("double").alias("predicted_range"))
+    model = pipeline.fit(train)
+    return model.transform(test).select("id", F.col("prediction").alias("predicted_range"))
 
 
 def complaint_topic_clusters(feed: DataFrame, topics: int = 12, vocabulary: int = 5000) -> DataFrame:
