@@ -2,8 +2,8 @@
 complaint narratives, rated EV range from efficiency, narrative topics and station clusters.
 
 Training and scoring are distributed ``pyspark.ml`` pipelines (hashed term features, IDF,
-logistic regression, naive Bayes, linear regression, LDA, k-means); nothing is collected to
-the driver except fitted model parameters. Records are split into training and held-out rows
+logistic regression, naive Bayes, linear regression, LDA, k-means); nothing but fitted model
+parameters is collected to Spark's driver. Records are split into training and held-out rows
 by key: keys divisible by 5 are held out and scored.
 """
 

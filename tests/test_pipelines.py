@@ -11,7 +11,7 @@ AS_OF = dt.date(2024, 1, 31)
 
 
 def station_case(spark):
-    # (id, fuel, city, state, access, level-2 count, connectors), in landing order.
+    # Made-up stations: (id, fuel, city, state, access, level-2 count, connectors), in landing order.
     spec = [
         (1, "ELEC", "Portland", "OR", "public", 2.0, ["J1772", "CHADEMO"]),
         (1, "ELEC", "Portland", "OR", "public", 2.0, ["J1772", "CHADEMO"]),
@@ -66,6 +66,7 @@ def test_clean_stations_does_not_depend_on_partitioning(spark):
 
 
 def complaint_case(spark):
+    # Made-up complaints for a made-up vehicle.
     trail = rows.product("2021", "ACME", "TRAIL")
     spec = [
         ("Acme, Inc.", "STEERING, ENGINE", [trail]),

@@ -81,6 +81,7 @@ def test_json_kind_is_strict(body, kind):
 
 
 def responses(spark, bodies):
+    # Made-up response bodies, some deliberately broken.
     data = [
         {"response_id": i, "request_id": i, "endpoint": ep, "url": "u", "status_code": st, "content_type": "t",
          "body": b}
