@@ -33,4 +33,4 @@ def overwrite_from_first(
     lookup = first_per_key(df, [key], [col], order).withColumnRenamed(col, "_first_value")
     joined = left_lookup_join(df, lookup, key)
     value = F.coalesce(F.col(col), F.col("_first_value")) if only_nulls else F.col("_first_value")
-    return joined.drop(col).withColumn(col, value).drop("_first_value")
+    return joined.withColumn("_new_value", value).drop(col, "_first_value").withColumnRenamed("_new_value", col)

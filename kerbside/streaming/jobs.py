@@ -136,10 +136,9 @@ def filed_rows(feed: DataFrame) -> DataFrame:
 def keep_on_time(rows: DataFrame, carried: Column | None = None, late_days: int = LATE_DAYS) -> DataFrame:
     """Rows whose filing date is at most ``late_days`` before the greatest filing date among
     rows landed strictly earlier (``carried`` is that maximum from earlier batches)."""
-    timed = rows.withColumn("_at", F.unix_micros(F.col("ingested_at").cast("timestamp")))
-    seen = max_before(timed, "_at", "filed", "_before")
+    seen = max_before(rows, "ingested_at", "filed", "_before")
     mark = F.col("_before") if carried is None else F.greatest(F.col("_before"), carried)
-    return seen.filter(mark.isNull() | (F.datediff(mark, F.col("filed")) <= late_days)).drop("_at", "_before")
+    return seen.filter(mark.isNull() | (F.datediff(mark, F.col("filed")) <= late_days)).drop("_before")
 
 
 def weekly_pairs(rows: DataFrame) -> DataFrame:
