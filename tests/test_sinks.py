@@ -142,3 +142,30 @@ def test_complaints_job_writes_quarantine_detail_and_history(spark):
     assert quarantine.count() > 0 and detail.count() > 0
     assert counts.agg({"numComplaints": "sum"}).first()[0] == detail.dropna(
         subset=["manufacturer", "productMake", "productModel", "productYear", "components"]).count()
+
+
+def test_publish_snapshot_routes_by_dataset_name(spark):
+    out = folder()
+    day = dt.date(2026, 12, 31)
+    complaint_row = spark.createDataFrame(
+        [("M", "MK", "MD", "2021", "ENGINE", 3)],
+        "manufacturer string, productMake string, productModel string, productYear string, components string, numComplaints bigint",
+    )
+    jobs.publish_snapshot(spark, complaint_row, "df_trans_complaints", f"{out}/c", day)
+    got = jobs.complaint_history(f"{out}/c").read(spark).collect()
+    assert [tuple(r) for r in got] == [("M", "MK", "MD", "2021", "ENGINE", 3, day)]
+    station_row = spark.createDataFrame(
+        [("ELEC", "US", "CO", "Denver", "J1772", 2)],
+        "fuel_type_code string, country string, state string, city string, ev_connector_types string, numDifConnectors bigint",
+    )
+    jobs.publish_snapshot(spark, station_row, "transf_alt_fuel_df", f"{out}/s", day)
+    got = jobs.connector_history(f"{out}/s").read(spark).collect()
+    assert [tuple(r) for r in got] == [(day, "ELEC", "US", "CO", "Denver", "J1772", 2)]
+
+
+def test_jdbc_append_checks_columns_before_connecting(spark):
+    from kerbside.sinks import jdbc
+
+    partial = spark.createDataFrame([("M", 1)], "manufacturer string, numComplaints bigint")
+    with pytest.raises(ValueError, match="productMake"):
+        jdbc.jdbc_append_complaints(partial, "jdbc:unused://nowhere")
