@@ -79,10 +79,28 @@ class StationRegistry:
         self.current = VersionedTable(f"{self.path}/current")
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
-        merged = merge_versions(self.versions.read(spark), batch)
-        self.versions.publish(spark, merged)
+        """Fold ``batch`` in. Only station ids present in the batch can change, so only their
+        versions and registry rows are re-aggregated; all other rows are copied as they are.
+        The set of touched ids is small per batch and is joined by adaptive execution, which
+        broadcasts it when its measured size allows."""
+        known = self.versions.read(spark)
+        if known is None:
+            self.versions.publish(spark, station_versions(batch))
+            self.current.publish(spark, registry_from_versions(self.versions.read(spark)))
+            return self.current.read(spark)
+        touched = batch.select("id").distinct()
+        new = station_versions(batch)
+        kept = known.join(touched, "id", "left_anti")
+        redone = station_versions(known.join(touched, "id", "left_semi").select(*new.columns).unionByName(new))
+        self.versions.publish(spark, kept.unionByName(redone))
         state = self.versions.read(spark)
-        self.current.publish(spark, registry_from_versions(state))
+        current = self.current.read(spark)
+        if current is None:
+            # A stop between the two first publishes: rebuild the whole registry once.
+            self.current.publish(spark, registry_from_versions(state))
+            return self.current.read(spark)
+        fresh = registry_from_versions(state.join(touched, "id", "left_semi"))
+        self.current.publish(spark, current.join(touched, "id", "left_anti").unionByName(fresh))
         return self.current.read(spark)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
