@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.spans import Span, count_kind, listed, map_spans
-from kerbside.llm.texts import read_corpus, slices
+from kerbside.llm.texts import change_rows, read_corpus
 
 # The forms that are always reported, in the order used for equal starts.
 BASE_KINDS = ("assign", "access", "hex")
@@ -159,8 +159,6 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", least_bits: float = 45
 
     Runs inside the tasks that hold the texts: nothing is joined or shuffled.
     """
-    columns = docs.columns
-    place = columns.index(text_col)
 
     def clean(text: str) -> str:
         out, done = [], 0
@@ -170,17 +168,13 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", least_bits: float = 45
             done = max(done, end)
         return "".join([*out, text[done:]])
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, place):
-                texts = part.column(place)
-                near = pc.fill_null(pc.match_substring_regex(texts, MAY_HOLD), False).to_pylist()
-                if any(near):
-                    new = [clean(t.as_py()) if x else t.as_py() for t, x in zip(texts, near, strict=True)]
-                    part = part.set_column(place, part.schema.field(place), pa.array(new, texts.type))
-                yield part
-
-    return docs.mapInArrow(run, docs.schema)
+    def mask(part: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        near = pc.fill_null(pc.match_substring_regex(texts, MAY_HOLD), False).to_pylist()
+        new = [clean(t.as_py()) if x else t.as_py() for t, x in zip(texts, near, strict=True)]
+        return part.set_column(place, text_col, pa.array(new, texts.type))
+
+    place = docs.columns.index(text_col)
+    return change_rows(docs, text_col, mask)
 
 
 def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ of a text is repeated, and the longest prefix how long the worst repeat is.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbside.llm.texts import map_texts, per_row, read_corpus, split_words
+from kerbside.llm.texts import change_rows, map_texts, per_row, read_corpus, split_words
 
 SYMBOLS = r"[#*$%&|<>]"
 WORD = r"[^ \t-\r]"
@@ -108,54 +109,73 @@ MEASURES = (
 )
 
 
-def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = 10) -> DataFrame:
-    """Counts that the quality rules use, one row per row of ``docs``.
+def measure_texts(texts: pa.Array, passage: int) -> dict[str, np.ndarray]:
+    n, words = len(texts), split_words(texts)
+    chars = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False)
+    length = repeat_lengths(words.row, words.code)
+    longest = np.zeros(n, np.int64)
+    np.maximum.at(longest, words.row, length)
+    symbols = pc.fill_null(pc.count_substring_regex(texts, SYMBOLS), 0).to_numpy(zero_copy_only=False)
+    return {
+        "n_words": per_row(words.row, None, n),
+        "word_chars": per_row(words.row, chars[words.code] if len(words.code) else None, n),
+        "n_symbols": symbols.astype(np.int64),
+        "n_dup_lines": repeated_lines(texts),
+        "n_repeat_words": per_row(words.row, covered(length, 3), n),
+        "n_covered_words": per_row(words.row, covered(length, passage), n),
+        "longest_repeat": longest,
+    }
+
+
+class Limits(NamedTuple):
+    """When a text is good enough.
+
+    It fails the base rules with fewer than ``least_words`` words, or with more than half of its
+    words in three-word windows found at least twice. Otherwise it is kept if repeated passages
+    of ``passage`` words or more cover at most ``most_covered`` of its words and none is longer
+    than ``longest_repeat`` words.
+    """
+
+    least_words: int = 50
+    passage: int = 10
+    most_covered: float = 0.3
+    longest_repeat: int = 100
+
+    def fails_base(self, m: dict[str, np.ndarray]) -> np.ndarray:
+        return (m["n_words"] < self.least_words) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
+
+    def keeps(self, m: dict[str, np.ndarray]) -> np.ndarray:
+        few = (m["n_covered_words"] <= self.most_covered * m["n_words"]) & (m["longest_repeat"] <= self.longest_repeat)
+        return ~self.fails_base(m) & few
+
+
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Limits = Limits()) -> DataFrame:
+    """One row per row of ``docs``: id, its measures, ``base_failed`` and the verdict ``kept``.
 
     ``n_repeat_words`` counts words in three-word windows found at least twice in the text,
-    ``n_covered_words`` those in repeated passages of ``passage`` words or more, and
-    ``longest_repeat`` the words of the longest repeated passage. Null, empty and blank texts
-    give zeros; equal rows are measured alike; columns other than the two named are ignored.
+    ``n_covered_words`` those in long repeated passages, and ``longest_repeat`` the words of the
+    longest one. Null, empty and blank texts measure zero and fail; equal rows are judged alike;
+    columns other than the two named are ignored.
     """
 
-    def measure(part: pa.RecordBatch) -> pa.RecordBatch:
-        texts, n = part.column(1), part.num_rows
-        words = split_words(texts)
-        chars = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False)
-        length = repeat_lengths(words.row, words.code)
-        longest = np.zeros(n, np.int64)
-        np.maximum.at(longest, words.row, length)
-        symbols = pc.fill_null(pc.count_substring_regex(texts, SYMBOLS), 0).to_numpy(zero_copy_only=False)
-        columns = [
-            per_row(words.row, None, n),
-            per_row(words.row, chars[words.code] if len(words.code) else None, n),
-            symbols.astype(np.int64),
-            repeated_lines(texts),
-            per_row(words.row, covered(length, 3), n),
-            per_row(words.row, covered(length, passage), n),
-            longest,
-        ]
-        names = ["id", *(m.split()[0] for m in MEASURES.split(", "))]
-        return pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names=names)
+    def judge(part: pa.RecordBatch) -> pa.RecordBatch:
+        m = measure_texts(part.column(1), limits.passage)
+        verdict = {"base_failed": limits.fails_base(m), "kept": limits.keeps(m)}
+        return pa.RecordBatch.from_pydict({"id": part.column(0), **m, **verdict})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, id_col, text_col, f"id {kind}, {MEASURES}", measure)
+    schema = f"id {kind}, {MEASURES}, base_failed boolean, kept boolean"
+    return map_texts(docs, id_col, text_col, schema, judge).withColumnRenamed("id", id_col)
 
 
-def judge_quality(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = 10,
-    most_covered: float = 0.3, most_repeated: int = 100,
-) -> DataFrame:
-    """The measures of every text with the verdict ``kept``.
+def keep_good_texts(docs: DataFrame, text_col: str = "text", limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns. Each task filters
+    its own rows; nothing is shuffled."""
 
-    A text fails the base rules with fewer than 50 words or with more than half of its words in
-    repeated three-word windows. Otherwise it is kept if repeated passages of ``passage`` words
-    or more cover at most ``most_covered`` of its words and none is longer than
-    ``most_repeated`` words.
-    """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    repeats = (F.col("n_covered_words") <= most_covered * F.col("n_words")) & (F.col("longest_repeat") <= most_repeated)
-    rows = text_measures(docs, id_col, text_col, passage).withColumn("base_failed", failed)
-    return rows.withColumn("kept", ~F.col("base_failed") & repeats).withColumnRenamed("id", id_col)
+    def keep(part: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        return part.filter(pa.array(limits.keeps(measure_texts(texts, limits.passage))))
+
+    return change_rows(docs, text_col, keep)
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

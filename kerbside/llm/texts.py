@@ -8,18 +8,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kerbside.session import run_folder
 from kerbside.tables import table_path
 
 SLICE_BYTES = 8 << 20
 
 
+def unit(hashed: Column) -> Column:
+    """A hash as a number from 0 to below 1."""
+    return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared work folder and read back. Unlike a checkpoint, a table has a
+    known size, by which Spark decides whether to broadcast it in a join."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def slices(batch: pa.RecordBatch, text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes of text each, so that memory in a task stays
     bounded however long the texts are. A text is never cut; one longer than ``size`` is a part
@@ -32,18 +47,30 @@ def slices(batch: pa.RecordBatch, text: int = 1, size: int = SLICE_BYTES) -> Ite
 
 
 def map_texts(
-    docs: DataFrame, id_col: str, text_col: str, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch | None]
+    docs: DataFrame, id_col: str, text_col: str, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]
 ) -> DataFrame:
     """Applies ``work`` to the (id, text) rows of ``docs``, part by part; other columns are not read."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return map_parts(rows, lambda parts: map(work, parts), schema)
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch):
-                out = work(part)
-                if out is not None:
-                    yield out
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+def map_parts(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Applies ``work`` to all parts of a task's (id, text) rows in turn."""
+    return rows.mapInArrow(lambda batches: work(part for batch in batches for part in slices(batch)), schema)
+
+
+def change_rows(
+    docs: DataFrame, text_col: str, work: Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch], extra: str = ""
+) -> DataFrame:
+    """Applies ``work`` to whole rows of ``docs``, part by part, each part with its texts. ``extra``
+    declares columns that ``work`` adds at the end."""
+    place = docs.columns.index(text_col)
+    schema = docs.schema if not extra else StructType([*docs.schema, *StructType.fromDDL(extra)])
+    return docs.mapInArrow(
+        lambda batches: (work(part, part.column(place)) for batch in batches for part in slices(batch, place)), schema
+    )
 
 
 class Words(NamedTuple):
