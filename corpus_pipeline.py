@@ -8,6 +8,7 @@ stage never repeats the work of earlier ones, and lost executors cost no more th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.llm.credentials import mask_secrets
 from kerbside.llm.mixing import draw_documents
@@ -29,7 +30,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Masks secrets in the texts; every document stays."""
-    return mask_secrets(docs)
+    return mask_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
