@@ -41,7 +41,7 @@ def test_measures_equal_brute_force_on_odd_texts(spark):
     parts = ["a", "b", "é", "😀", " ", "\u0085", "\x1c", " ", " ", "\n", "\n", "\t", "\x0b", "#", "<b>", "a b c"]
     texts = [None, "", " \n ", "a", *("".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as n_words")
-    got = {r[0]: tuple(r)[1:6] for r in repetition.text_measures(docs).collect()}
+    got = {r[0]: tuple(r)[1:6] for r in repetition.judge_quality(docs).collect()}
     assert got == {i: brute_measures(t) for i, t in enumerate(texts)}
 
 
