@@ -16,14 +16,15 @@ BLOCK = 2048
 
 def compare_in_blocks(
     rows: DataFrame, keys: list[str], order: str, compare: Callable[[pa.Table], pa.RecordBatch], schema: str,
-    block: int = BLOCK,
+    block: int = BLOCK, payload: DataFrame | None = None,
 ) -> DataFrame:
     """Results of ``compare`` on pieces of every group, such that any two rows of a group meet.
 
     Groups of up to ``block`` rows are one piece. Larger ones are dealt into blocks by the hash
     of ``order``, and every two blocks make a piece with the columns ``x`` and ``y``, so that the
     pieces of a large group spread over many tasks. ``keys`` must be whole numbers; two rows of
-    one block meet in several pieces, those with ``x`` = ``y`` counting once.
+    one block meet in several pieces, those with ``x`` = ``y`` counting once. ``payload`` holds
+    more columns for each value of ``order``; they are joined late, to be moved only once.
     """
     blocks = F.ceil(F.count(F.lit(1)).over(W.partitionBy(*keys)) / block).cast("int")
     own = F.when(F.col("blocks") == 1, F.lit(0)).otherwise(F.pmod(F.xxhash64(order), "blocks").cast("int"))
@@ -31,6 +32,8 @@ def compare_in_blocks(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     pieces = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")}).drop("blocks", "other")
+    if payload is not None:
+        pieces = pieces.join(payload, order)
     by = [*keys, "x", "y"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ BAND_RATIO = 1.7
 PARTS, OPEN_PARTS = 3, 1
 
 # Cells of the histogram that rules out most pairs before their sets are compared.
-SKETCH = 64
+SKETCH = 128
 # Links of every set that the first pass looks for under each signature.
 FIRST_LINKS = 4
 
@@ -145,8 +145,8 @@ def text_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         n = part.num_rows
         sizes, keys = np.zeros(n, np.int64), np.zeros(n, np.int64)
         sizes[ids], keys[ids] = size, key
-        cells = np.bincount(row * SKETCH + (shingle >> np.uint64(58)).astype(np.int64), minlength=n * SKETCH)
-        sketch = np.minimum(cells, 32_767).astype("<i2").reshape(n, SKETCH)
+        cells = np.bincount(row * SKETCH + (shingle >> np.uint64(57)).astype(np.int64), minlength=n * SKETCH)
+        sketch = np.minimum(cells, 255).astype(np.uint8).reshape(n, SKETCH)
         return pa.RecordBatch.from_arrays(
             [part.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.array([r.tobytes() for r in sketch], pa.binary())],
             ["id", "n_shingles", "key", "sketch"],
@@ -177,6 +177,18 @@ def set_signatures(docs: DataFrame, text_col: str) -> DataFrame:
     return map_parts(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), run, "signature long, key long")
 
 
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """(signature, key) of the signatures that different sets share.
+
+    Similar sets share most of their signatures. Those with the same sets say the same and are
+    taken together under a new number, a checksum of the sets.
+    """
+    by_sign = W.partitionBy("signature")
+    ends = {"low": F.min("key").over(by_sign), "high": F.max("key").over(by_sign)}
+    sets = F.xxhash64("low", "high", F.expr("bit_xor(xxhash64(key))").over(by_sign), F.count("key").over(by_sign))
+    return signed.withColumns(ends).filter("low <> high").select(sets.alias("signature"), "key").distinct()
+
+
 def near_in_block(n: np.ndarray, root: np.ndarray, sketch: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that may be similar and aren't linked yet; up to ``most`` for each row."""
     left, right = [], []
@@ -198,7 +210,7 @@ def near_in_block(n: np.ndarray, root: np.ndarray, sketch: np.ndarray, most: int
     return np.concatenate(left), np.concatenate(right)
 
 
-def candidates(members: DataFrame, most: int | None) -> DataFrame:
+def candidates(members: DataFrame, classes: DataFrame, most: int | None) -> DataFrame:
     """Distinct pairs (a, b) of sets that share a signature, are not linked yet and pass the
     histogram bound. Signatures with many sets are compared block by block in several tasks."""
     by_sign = W.partitionBy("signature")
@@ -206,13 +218,14 @@ def candidates(members: DataFrame, most: int | None) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.RecordBatch:
         first, n, root = (group[c].to_numpy() for c in ("first", "n_shingles", "root"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), "<i2").reshape(-1, SKETCH)
+        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
         i, j = near_in_block(n, root, sketch, most)
         low, high = np.minimum(first[i], first[j]), np.maximum(first[i], first[j])
         return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
-    rows = unlinked.filter("low <> high").select("signature", "first", "n_shingles", "root", "sketch")
-    return compare_in_blocks(rows, ["signature"], "first", compare, "a long, b long").distinct()
+    rows = unlinked.filter("low <> high").select("signature", "first", "root")
+    sets = classes.select("first", "n_shingles", "sketch")
+    return compare_in_blocks(rows, ["signature"], "first", compare, "a long, b long", payload=sets).distinct()
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
@@ -245,14 +258,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns are ignored.
     """
     measured = checkpointed(text_sets(docs, id_col, text_col))
-    classes = measured.filter("key is not null").groupBy("key").agg(
+    classes = checkpointed(measured.filter("key is not null").groupBy("key").agg(
         F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
-    )
-    by_sign = W.partitionBy("signature")
-    shared = set_signatures(docs, text_col).withColumns(
-        {"low": F.min("key").over(by_sign), "high": F.max("key").over(by_sign)}
-    ).filter("low <> high").select("signature", "key").distinct()
-    members = checkpointed(shared.join(classes, "key").drop("key"))
+    ))
+    shared = shared_signatures(set_signatures(docs, text_col))
+    members = checkpointed(shared.join(classes.select("key", "first"), "key").select("signature", "first"))
     links = None
     for most in (FIRST_LINKS, None):
         if links is None:
@@ -260,7 +270,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         else:
             now = members.join(least_reachable(links).withColumnRenamed("node", "first"), "first", "left")
             now = now.withColumn("root", F.coalesce("root", "first"))
-        found = checkpointed(similar_pairs(candidates(now, most), docs, text_col, id_col))
+        found = checkpointed(similar_pairs(candidates(now, classes, most), docs, text_col, id_col))
         links = found if links is None else links.unionByName(found)
     roots = least_reachable(links).withColumnRenamed("node", "first")
     answer = classes.select("key", "first").join(roots, "first", "left").select("key", F.coalesce("root", "first").alias("root"))
