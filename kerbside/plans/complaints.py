@@ -90,13 +90,13 @@ def clean_complaints(feed: DataFrame, make: str | None = MAKE, model: str | None
     """One row per valid landed complaint record, matching product and listed component.
 
     Rows are never merged: copies and repeated complaint numbers stay. ``make`` and ``model``
-    compare exactly with the product's make and model (year is not filtered); ``None`` for both
-    keeps every product.
+    compare exactly with the product's make and model (year is not filtered); ``None`` keeps every
+    make or model.
     """
     rows = with_parsed_dates(feed).filter(~F.col("invalid")).drop("invalid")
     rows = with_products(rows)
-    if make is not None or model is not None:
-        rows = filter_equals(rows, {"productMake": make, "productModel": model})
+    wanted = {"productMake": make, "productModel": model}
+    rows = filter_equals(rows, {column: value for column, value in wanted.items() if value is not None})
     rows = rows.filter(F.col("components").isNotNull())
     pieces = component_pieces(rows, col="components", out="_component")
     return pieces.select(*[F.col("_component").alias("components") if c == "components" else F.col(f"`{c}`") for c in rows.columns])

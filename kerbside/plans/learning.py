@@ -32,6 +32,7 @@ from kerbside.operators.dedup import first_per_key
 from kerbside.plans.complaint_reports import listed_components
 from kerbside.plans.registry import station_registry, vehicle_latest_specs
 from kerbside.plans.similarity import haversine_m
+from kerbside.session import checkpointed
 from kerbside.tables import read_table
 
 HELD_OUT = 5
@@ -55,18 +56,22 @@ def text_features(out: str = "features", idf: bool = True, bits: int = 18) -> li
         VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf" if idf else out),
     ]
     if idf:
-        stages.append(IDF(inputCol="_tf", outputCol=out, minDocFreq=2))
+        stages.append(IDF(inputCol="_tf", outputCol=out))
     return stages
 
 
 def crash_from_summary(feed: DataFrame) -> DataFrame:
-    """Probability that a complaint involved a crash, from its first narrative alone."""
+    """Probability that a complaint involved a crash, from its first narrative alone.
+
+    The narratives and their features are stored once, because every step of the fit reads them.
+    """
     recs = earliest_complaints(feed, ["summary", "crash"]).filter(F.col("summary").isNotNull())
-    recs = recs.withColumn("label", F.col("crash").cast("double"))
-    model = Pipeline(stages=text_features() + [
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.02, elasticNetParam=0.0),
-    ]).fit(recs.filter(~held_out("odiNumber")))
-    scored = model.transform(recs.filter(held_out("odiNumber")))
+    recs = checkpointed(recs.withColumn("label", F.col("crash").cast("double")))
+    train = recs.filter(~held_out("odiNumber"))
+    features = Pipeline(stages=text_features()).fit(train)
+    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.02, elasticNetParam=0.0)
+    model = learner.fit(checkpointed(features.transform(train).select("features", "label")))
+    scored = model.transform(features.transform(recs.filter(held_out("odiNumber"))))
     return scored.select("odiNumber", vector_to_array("probability")[1].alias("crash_score"))
 
 
@@ -137,17 +142,17 @@ def ev_range_regression(specs: DataFrame) -> DataFrame:
     return model.transform(test).select("id", F.col("prediction").alias("predicted_range"))
 
 
-def complaint_topic_clusters(feed: DataFrame, topics: int = 12, vocabulary: int = 5000) -> DataFrame:
+def complaint_topic_clusters(feed: DataFrame, topics: int = 12) -> DataFrame:
     """Topic of every complaint narrative (LDA over its words), with the topic's leading terms.
 
     Topics group narratives by shared vocabulary, independent of the component codes filed.
     """
     recs = earliest_complaints(feed, ["summary", "components"]).filter(F.col("summary").isNotNull())
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="summary", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True, minTokenLength=3),
+        RegexTokenizer(inputCol="summary", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
         StopWordsRemover(inputCol="_words", outputCol="_kept"),
-        CountVectorizer(inputCol="_kept", outputCol="features", vocabSize=vocabulary, minDF=3),
-        LDA(k=topics, maxIter=20, seed=7, optimizer="online", featuresCol="features"),
+        CountVectorizer(inputCol="_kept", outputCol="features", vocabSize=1 << 24),
+        LDA(k=topics, maxIter=10, seed=7, optimizer="online", subsamplingRate=1.0, featuresCol="features"),
     ])
     model = pipeline.fit(recs)
     vocab = model.stages[2].vocabulary

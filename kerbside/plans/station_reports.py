@@ -65,23 +65,14 @@ def station_open_cohorts(registry: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_stations_by_network(feed: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
-    """Distinct electric station ids per network (all landings), estimated with HyperLogLog++.
+def approx_distinct_stations_by_network(feed: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct electric station ids per network (all landings), from theta sketches.
 
-    The sketch has a fixed size per group and task (relative error ``rsd``). Small groups, whose
-    estimate is under ``exact_below``, are recounted exactly from their distinct (network, id)
-    pairs: that recount touches at most ``exact_below`` pairs per small group and task, so it
-    stays cheap while making every small count exact.
+    A sketch keeps up to 2^``log_entries`` hashed ids per group and task: counts below that are
+    exact, larger ones have a relative error of about 1%.
     """
-    rows = electric(feed).select("ev_network", "id")
-    estimate = rows.groupBy("ev_network").agg(F.approx_count_distinct("id", rsd).alias("approx_stations"))
-    small = estimate.filter(F.col("approx_stations") < exact_below).select(F.col("ev_network").alias("_net"))
-    picked = rows.join(small, rows["ev_network"].eqNullSafe(small["_net"]), "left_semi")
-    exact = picked.distinct().groupBy("ev_network").agg(F.count(F.lit(1)).alias("_exact"))
-    out = estimate.join(exact, estimate["ev_network"].eqNullSafe(exact["ev_network"]), "left")
-    return out.select(
-        estimate["ev_network"], F.coalesce(F.col("_exact"), F.col("approx_stations")).alias("approx_stations")
-    )
+    sketch = F.theta_sketch_agg("id", log_entries)
+    return electric(feed).groupBy("ev_network").agg(F.theta_sketch_estimate(sketch).alias("approx_stations"))
 
 
 def station_version_changes(feed: DataFrame) -> DataFrame:
@@ -138,6 +129,29 @@ def city_spelling_canonical(feed: DataFrame) -> DataFrame:
     return named.join(canonical, ["state", "key"]).select("state", "raw_city", "canonical", F.col("rows").cast("long"))
 
 
+def station_outage_report(feed: DataFrame) -> DataFrame:
+    """How often operating electric stations went out of service by their next landing.
+
+    A check is two successive requests that landed a station, the earlier with status 'E'. It
+    found the station out if the later status is 'P' (planned) or 'T' (temporarily unavailable).
+    Counted per network and state of the later record. The windows run over the landings of one
+    station.
+    """
+    values = ["status_code", "ev_network", "state"]
+    latest = F.max(F.struct(utc_instant("updated_at").alias("at"), "page", "rec_pos", *values)).alias("last")
+    landings = electric(feed).groupBy("id", "request_id").agg(latest).select("id", "request_id", "last.*")
+    before = F.lag("status_code").over(Window.partitionBy("id").orderBy("request_id"))
+    checks = landings.withColumn("before", before).filter("before = 'E'")
+    planned, unavailable = F.col("status_code") == "P", F.col("status_code") == "T"
+    per_station = checks.groupBy("ev_network", "state", "id").agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if(planned).alias("to_planned"), F.count_if(unavailable).alias("to_unavailable")
+    )
+    return per_station.groupBy("ev_network", "state").agg(
+        *(F.sum(c).alias(c) for c in ("checks", "to_planned", "to_unavailable")),
+        F.count_if(F.col("to_planned") + F.col("to_unavailable") > 0).alias("stations"),
+    )
+
+
 # Runners.
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +196,7 @@ def run_state_city_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_city_spelling_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_spelling_canonical(read_table(spark, tables_dir, "station_feed"))
+
+
+def run_station_outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_outage_report(read_table(spark, tables_dir, "station_feed"))

@@ -49,8 +49,9 @@ ORDER = ["request_id", "page", "rec_pos"]
 
 # Columns the cleaning steps name; they are never dropped as sparse.
 REQUIRED_COLUMNS = [
-    "id", "fuel_type_code", "city", "state", "country", "access_code", "access_days_time",
-    "date_last_confirmed", "open_date", "updated_at", "ev_level2_evse_num", "ev_workplace_charging",
+    "id", "station_name", "fuel_type_code", "status_code", "street_address", "city", "state", "zip", "country",
+    "latitude", "longitude", "access_code", "access_days_time", "date_last_confirmed", "open_date", "updated_at",
+    "ev_level2_evse_num", "ev_workplace_charging",
     "ev_network", "ev_network_web", "station_phone", "ev_connector_types",
 ]
 
@@ -193,6 +194,13 @@ def connector_counts(clean: DataFrame) -> DataFrame:
     return group_count(clean, COUNT_KEYS, "numDifConnectors").select(*CONNECTOR_COUNT_COLUMNS)
 
 
+def connector_counts_by_network(clean: DataFrame) -> DataFrame:
+    """``connector_counts`` with the charging network as a further key; stations without one count
+    under 'N/D', so the sum over networks is the count of ``connector_counts``."""
+    keys = [*COUNT_KEYS[:-1], "ev_network", COUNT_KEYS[-1]]
+    return group_count(clean, keys, "numDifConnectors")
+
+
 # Runners over a folder of landed tables.
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,3 +245,7 @@ def run_clean_stations(spark: SparkSession, tables_dir: str, as_of: dt.date | No
 
 def run_connector_counts(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return connector_counts(run_clean_stations(spark, tables_dir, as_of))
+
+
+def run_connector_counts_by_network(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return connector_counts_by_network(run_clean_stations(spark, tables_dir, as_of))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get(CHECKPOINT_KEY, None)
+    path = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if path:
         return path
     app = sc.applicationId
@@ -58,10 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
-    base = shared_dir(spark).rstrip("/")
-    if "://" not in base:
-        base = "file://" + os.path.abspath(base)
-    return f"{base}/kerbside/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{qualified(spark, shared_dir(spark)).rstrip('/')}/kerbside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system; one without a scheme lies on the session's default one."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw API responses: validation and parsing into records.
 
-Bodies are parsed on the JVM as VARIANT (``try_parse_json``) and fields are read with
-``try_variant_get``, so each body is parsed once per query and nothing but the strictness check
-leaves the JVM. The strictness check ("exactly one complete JSON value") is an Arrow-batched
+Bodies are read with ``from_json`` and declared schemas, which take bodies of any size: the record
+array of an envelope becomes a list of JSON texts, and each of these small texts is then read
+field by field. Nothing but the strictness check leaves the JVM. The strictness check ("exactly one complete JSON value") is an Arrow-batched
 helper around Python's ``json`` module, because the JVM parser ignores text after the first value.
 """
 
@@ -66,20 +66,13 @@ def json_kind(c: Column | str) -> Column:
     return _json_kind_udf(F.col(c) if isinstance(c, str) else c)
 
 
-def with_json(responses: DataFrame) -> DataFrame:
-    """Adds ``_kind`` (strict JSON kind) and ``_json`` (VARIANT, null when not JSON)."""
-    kind = json_kind("body")
-    return responses.withColumn("_kind", kind).withColumn(
-        "_json", F.when(F.col("_kind").isNotNull(), F.try_parse_json("body"))
-    )
-
-
-def envelope_array(endpoint: Column, doc: Column) -> Column:
-    """The record array of a stations or complaints envelope, null when absent or not an array."""
-    out = None
+def envelope_array(endpoint: Column, body: Column) -> Column:
+    """The records of a stations or complaints envelope as JSON texts, null when absent or not an
+    array. If a key is repeated, its last value counts."""
+    schema = ", ".join(f"`{key}` array<string>" for key in ENVELOPE_KEYS.values())
+    doc, out = F.from_json(body, schema), F.lit(None).cast("array<string>")
     for name, key in ENVELOPE_KEYS.items():
-        arr = F.try_variant_get(doc, f"$.{key}", "array<variant>")
-        out = F.when(endpoint == name, arr) if out is None else out.when(endpoint == name, arr)
+        out = F.when(endpoint == name, doc[key]).otherwise(out)
     return out
 
 
@@ -91,8 +84,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Records: the array length for usable stations and complaints bodies, 1 for a usable
     vehicle body, 0 otherwise. The content type is not consulted.
     """
-    rows = with_json(responses)
-    arr = envelope_array(F.col("endpoint"), F.col("_json"))
+    rows = responses.withColumn("_kind", json_kind("body"))
+    arr = envelope_array(F.col("endpoint"), F.col("body"))
     enveloped = F.col("endpoint").isin(list(ENVELOPE_KEYS))
     status = (
         F.when(F.col("status_code") != 200, F.lit("http_error"))
@@ -103,7 +96,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
     records = F.when(status != "ok", F.lit(0)).when(enveloped, F.size(arr)).otherwise(F.lit(1))
     out = rows.withColumns({"status": status, "records": records.cast("int")})
-    return out.drop("_kind", "_json")
+    return out.drop("_kind")
 
 
 def response_validation(responses: DataFrame) -> DataFrame:
@@ -115,8 +108,15 @@ def response_validation(responses: DataFrame) -> DataFrame:
     return out.dropDuplicates(["response_id"])
 
 
-def _record_fields(fields: list[tuple[str, str]], rec: Column) -> list[Column]:
-    return [F.try_variant_get(rec, f"$.{name}", type_).alias(name) for name, type_ in fields]
+def _record_fields(fields: list[tuple[str, str]], record: Column) -> list[Column]:
+    """Typed fields of one record. VARIANT converts between number, text and flag, but refuses a
+    record with a repeated key, which is read by the declared types instead."""
+    loose = F.try_parse_json(record)
+    strict = F.from_json(record, ", ".join(f"`{name}` {type_}" for name, type_ in fields))
+    return [
+        F.when(loose.isNotNull(), F.try_variant_get(loose, f"$.{name}", type_)).otherwise(strict[name]).alias(name)
+        for name, type_ in fields
+    ]
 
 
 def json_envelope_scan(responses: DataFrame, endpoint: str, fields: list[tuple[str, str]]) -> DataFrame:
@@ -125,10 +125,9 @@ def json_envelope_scan(responses: DataFrame, endpoint: str, fields: list[tuple[s
     Output: response_id, rec_pos (0-based) and the typed ``fields``; absent keys and JSON nulls
     give null. Copies of a response count once (dropped after extraction, on the small key).
     """
-    key = ENVELOPE_KEYS[endpoint]
     rows = responses.filter((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
-    rows = with_json(rows).filter(F.col("_kind") == "object")
-    arr = F.try_variant_get(F.col("_json"), f"$.{key}", "array<variant>")
+    rows = rows.filter(json_kind("body") == "object")
+    arr = envelope_array(F.lit(endpoint), F.col("body"))
     recs = rows.select("response_id", F.posexplode(arr).alias("rec_pos", "_rec"))
     out = recs.select("response_id", F.col("rec_pos").cast("int"), *_record_fields(fields, F.col("_rec")))
     return out.dropDuplicates(["response_id", "rec_pos"])
@@ -142,16 +141,7 @@ def json_envelope_scan_complaints(responses: DataFrame) -> DataFrame:
     return json_envelope_scan(responses, "complaints", COMPLAINT_RECORD_FIELDS)
 
 
-def json_object_scan(docs: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    """Typed columns read from one JSON object per row (VARIANT column ``docs``)."""
-    return _record_fields(fields, docs)
-
-
-def _first_or_only(doc: Column, path: str, leaf: str) -> Column:
-    """``leaf`` of the object at ``path``, or of its first element when it is a list."""
-    return F.coalesce(
-        F.try_variant_get(doc, f"{path}[0].{leaf}", "string"), F.try_variant_get(doc, f"{path}.{leaf}", "string")
-    )
+VEHICLE_FIELDS = ("id", "year", "make", "model", "atvType", "fuelType", "city08", "highway08", "range")
 
 
 def vehicle_records(responses: DataFrame) -> DataFrame:
@@ -161,11 +151,14 @@ def vehicle_records(responses: DataFrame) -> DataFrame:
     The emissions id and score come from the emissions record, or its first one when a list.
     """
     rows = responses.filter((F.col("endpoint") == "vehicle") & (F.col("status_code") == 200))
-    rows = with_json(rows).filter(F.col("_kind") == "object")
-    doc = F.col("_json")
+    rows = rows.filter(json_kind("body") == "object")
+    schema = ", ".join(f"`{name}` string" for name in VEHICLE_FIELDS) + ", emissionsList struct<emissionsInfo: string>"
+    rows = rows.withColumn("_doc", F.from_json("body", schema))
+    # A single emissions record is read as a list of one.
+    emissions = F.get(F.from_json("_doc.emissionsList.emissionsInfo", "array<struct<efid: string, score: string>>"), F.lit(0))
 
     def text(name: str) -> Column:
-        return F.try_variant_get(doc, f"$.{name}", "string")
+        return F.col(f"_doc.{name}")
 
     out = rows.select(
         "response_id", "request_id", "fetched_at",
@@ -173,8 +166,7 @@ def vehicle_records(responses: DataFrame) -> DataFrame:
         text("make").alias("make"), text("model").alias("model"), text("atvType").alias("atvType"),
         text("fuelType").alias("fuelType"), whole_number(text("city08")).alias("city08"),
         whole_number(text("highway08")).alias("highway08"), whole_number(text("range")).alias("range"),
-        _first_or_only(doc, "$.emissionsList.emissionsInfo", "efid").alias("emissions_efid"),
-        _first_or_only(doc, "$.emissionsList.emissionsInfo", "score").alias("emissions_score"),
+        emissions["efid"].alias("emissions_efid"), emissions["score"].alias("emissions_score"),
     )
     return out.dropDuplicates(["response_id"])
 

@@ -34,6 +34,7 @@ QUERIES = {
     "explode_connectors": stations.run_explode_connectors,
     "clean_stations": stations.run_clean_stations,
     "connector_counts": stations.run_connector_counts,
+    "connector_counts_by_network": stations.run_connector_counts_by_network,
     "station_registry_upsert": registry.run_station_registry_upsert,
     "vehicle_latest_specs": registry.run_vehicle_latest_specs,
     "complaint_master_merge": registry.run_complaint_master_merge,
@@ -45,6 +46,7 @@ QUERIES = {
     "approx_distinct_stations_by_network": station_reports.run_approx_distinct_stations_by_network,
     "station_open_cohorts": station_reports.run_station_open_cohorts,
     "station_version_changes": station_reports.run_station_version_changes,
+    "station_outage_report": station_reports.run_station_outage_report,
     "state_city_conflicts": station_reports.run_state_city_conflicts,
     "city_spelling_canonical": station_reports.run_city_spelling_canonical,
     "complaint_severity_by_model": complaint_reports.run_complaint_severity_by_model,

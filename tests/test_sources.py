@@ -5,7 +5,7 @@ import urllib.parse
 import pytest
 
 from kerbside.sources import requests as rq
-from kerbside.sources.responses import _kind, response_validation, vehicle_records
+from kerbside.sources.responses import _kind, json_envelope_scan_stations, response_validation, vehicle_records
 from kerbside.sources.xml import vehicle_xml_scan
 from tests import rows
 from tests.conftest import tables
@@ -127,3 +127,19 @@ def test_vehicle_xml_scan_edge_cases(spark):
     assert len(got) == 1
     r = got[0]
     assert (r.vehicle_id, r.make, r.model, r.year, r.atvType) == (7, "A & B", "", None, None)
+
+
+def test_very_large_body_and_repeated_keys(spark):
+    # Made-up responses: one of about 140 MB, one that names its array twice, one with a record that repeats a key.
+    record = '{"id": 7, "city": "Made Up", "ev_network": "' + "x" * 900 + '"}'
+    rows = spark.range(3).selectExpr(
+        "id as response_id", "id as request_id", "'stations' as endpoint", "200 as status_code",
+        f"""case id when 0 then concat('{{"fuel_stations": [', array_join(array_repeat('{record}', 148000), ','), ']}}')
+            when 1 then '{{"fuel_stations": [], "fuel_stations": [{{"id": 1}}]}}'
+            else '{{"fuel_stations": [{{"id": 1, "city": "A", "city": "B"}}]}}' end as body""",
+    )
+    found = {r["response_id"]: (r["status"], r["records"]) for r in response_validation(rows).collect()}
+    assert found == {0: ("ok", 148_000), 1: ("ok", 1), 2: ("ok", 1)}
+    records = json_envelope_scan_stations(rows)
+    assert records.filter("response_id = 0 and id = 7 and city = 'Made Up'").count() == 148_000
+    assert [r["city"] for r in records.filter("response_id = 2").collect()] == ["B"]
