@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from kerbside.llm.blocks import compare_in_blocks
 from kerbside.llm.components import least_reachable
 from kerbside.llm.texts import map_parts, map_texts, read_corpus, split_words, stored
-from kerbside.session import checkpointed
 
 # Similarity as a fraction: intersection * OF >= union * SHARE.
 SHARE, OF = 80, 100
@@ -240,7 +239,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, text_col: str, id_col: str)
         sets = pa.ListArray.from_arrays(pa.array(cuts), pa.array(shingle.view(np.int64)))
         return pa.RecordBatch.from_arrays([part.column(0), sets], ["id", "shingles"])
 
-    sets = checkpointed(map_texts(texts, "id", "text", "id long, shingles array<long>", work).dropDuplicates(["id"]))
+    sets = map_texts(texts, "id", "text", "id long, shingles array<long>", work).dropDuplicates(["id"])
+    sets = stored(sets, "candidate-sets")
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     both = F.size(F.array_intersect("left", "right"))
     similar = OF * both >= SHARE * (F.size("left") + F.size("right") - both)
@@ -257,12 +257,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and blank texts have empty sets and are linked with nothing. Ids must be whole numbers; other
     columns are ignored.
     """
-    measured = checkpointed(text_sets(docs, id_col, text_col))
-    classes = checkpointed(measured.filter("key is not null").groupBy("key").agg(
+    measured = stored(text_sets(docs, id_col, text_col), "shingle-sets")
+    classes = stored(measured.filter("key is not null").groupBy("key").agg(
         F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
-    ))
+    ), "shingle-classes")
     shared = shared_signatures(set_signatures(docs, text_col))
-    members = checkpointed(shared.join(classes.select("key", "first"), "key").select("signature", "first"))
+    members = stored(shared.join(classes.select("key", "first"), "key").select("signature", "first"), "shared-signatures")
     links = None
     for most in (FIRST_LINKS, None):
         if links is None:
@@ -270,7 +270,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         else:
             now = members.join(least_reachable(links).withColumnRenamed("node", "first"), "first", "left")
             now = now.withColumn("root", F.coalesce("root", "first"))
-        found = checkpointed(similar_pairs(candidates(now, classes, most), docs, text_col, id_col))
+        found = stored(similar_pairs(candidates(now, classes, most), docs, text_col, id_col), "similar-pairs")
         links = found if links is None else links.unionByName(found)
     roots = least_reachable(links).withColumnRenamed("node", "first")
     answer = classes.select("key", "first").join(roots, "first", "left").select("key", F.coalesce("root", "first").alias("root"))

@@ -17,6 +17,9 @@ from kerbside.tables import table_path
 
 SLICE_BYTES = 8 << 20
 
+# Lets Spark remove the shuffle files of a query as soon as it has ended.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def unit(hashed: Column) -> Column:
     """A hash as a number from 0 to below 1."""
@@ -29,10 +32,17 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared work folder and read back. Unlike a checkpoint, a table has a
-    known size, by which Spark decides whether to broadcast it in a join."""
-    path = run_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    known size, by which Spark decides whether to broadcast it in a join. The shuffle files behind
+    it go once it is written, so a job with many steps needs disk for one of them at a time."""
+    spark = rows.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def slices(batch: pa.RecordBatch, text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
