@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.session import checkpointed
+
 
 def max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among rows whose ``order`` is strictly smaller.
@@ -12,10 +14,12 @@ def max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     Rows are first reduced to one per distinct ``order`` value (partial aggregation), then
     range-partitioned on it. Each range partition computes its own running maximum, and the
     maximum of all earlier partitions is added from a per-partition summary, which has one row
-    per partition and so is broadcast. No step puts the whole order into one task.
+    per partition and so is broadcast. No step puts the whole order into one task. The ranges are
+    checkpointed, because both steps must see the same ones. Rows without an ``order`` get null
+    and count for no other row.
     """
-    per = df.groupBy(order).agg(F.max(value).alias("_m"))
-    ranged = per.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    per = df.filter(F.col(order).isNotNull()).groupBy(order).agg(F.max(value).alias("_m"))
+    ranged = checkpointed(per.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max("_m").over(within))
     parts = ranged.groupBy("_pid").agg(F.max("_m").alias("_pm"))

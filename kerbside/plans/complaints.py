@@ -19,6 +19,7 @@ from kerbside.operators.aggregates import group_count, order_by_keys
 from kerbside.operators.cleaning import filter_equals, stamp_snapshot_date
 from kerbside.operators.nested import component_pieces
 from kerbside.schemas import COMPLAINT_COUNT_COLUMNS
+from kerbside.session import run_folder
 from kerbside.tables import read_table
 
 # The vehicle the complaints job follows by default.
@@ -138,20 +139,33 @@ def run_split_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_components(read_table(spark, tables_dir, "complaint_feed"))
 
 
-def run_clean_complaints(spark: SparkSession, tables_dir: str, make: str = MAKE, model: str = MODEL) -> DataFrame:
-    return clean_complaints(read_table(spark, tables_dir, "complaint_feed"), make, model)
+def run_clean_complaints(
+    spark: SparkSession, tables_dir: str, make: str = MAKE, model: str = MODEL, out_dir: str | None = None
+) -> DataFrame:
+    """The clean rows; those with invalid date text are written to ``quarantine`` in ``out_dir``,
+    by default a new run folder."""
+    feed = read_table(spark, tables_dir, "complaint_feed")
+    invalid_date_rows(feed).write.parquet(f"{out_dir or run_folder(spark, 'clean-complaints')}/quarantine")
+    return clean_complaints(feed, make, model)
 
 
 def run_complaint_counts(
     spark: SparkSession, tables_dir: str, make: str = MAKE, model: str = MODEL, as_of: dt.date | None = None
 ) -> DataFrame:
-    return complaint_counts(run_clean_complaints(spark, tables_dir, make, model), as_of)
+    return complaint_counts(clean_complaints(read_table(spark, tables_dir, "complaint_feed"), make, model), as_of)
 
 
-def run_complaint_counts_all_vehicles(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    clean = clean_complaints(read_table(spark, tables_dir, "complaint_feed"), None, None)
-    return complaint_counts(clean, as_of)
+def run_complaint_counts_all_vehicles(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Writes the tables ``counts`` and ``quarantine`` (rows with invalid date text) to ``out_dir``,
+    by default a new run folder, and returns the counts as written."""
+    out_dir = out_dir or run_folder(spark, "complaint-counts")
+    feed = read_table(spark, tables_dir, "complaint_feed")
+    invalid_date_rows(feed).write.parquet(f"{out_dir}/quarantine")
+    complaint_counts(clean_complaints(feed, None, None), as_of).write.parquet(f"{out_dir}/counts")
+    return spark.read.parquet(f"{out_dir}/counts")
 
 
 def run_distinct_complaint_counts(spark: SparkSession, tables_dir: str, make: str = MAKE, model: str = MODEL) -> DataFrame:
-    return distinct_complaint_counts(run_clean_complaints(spark, tables_dir, make, model))
+    return distinct_complaint_counts(clean_complaints(read_table(spark, tables_dir, "complaint_feed"), make, model))

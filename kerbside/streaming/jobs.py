@@ -8,6 +8,9 @@ nothing, and stopping and restarting at any point gives the same final tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -133,6 +136,39 @@ def filed_rows(feed: DataFrame) -> DataFrame:
     return rows.filter(F.col("filed").isNotNull())
 
 
+class Seen(NamedTuple):
+    """Greatest filing dates of the rows landed so far: ``below`` of those landed before ``at``,
+    the latest landing time, and ``upto`` of all."""
+
+    at: dt.datetime | None = None
+    below: dt.date | None = None
+    upto: dt.date | None = None
+
+    def carried(self) -> Column:
+        """The greatest filing date that earlier batches landed strictly before a row."""
+        at = F.lit(None if self.at is None else self.at.isoformat(" ")).cast("timestamp_ntz")
+        later = F.col("ingested_at") > at
+        return F.when(later, F.lit(self.upto).cast("date")).otherwise(F.lit(self.below).cast("date"))
+
+    def after(self, rows: DataFrame) -> Seen:
+        latest = rows.agg(F.max("ingested_at")).first()[0]
+        if latest is None:
+            return self
+        at = max(t for t in (self.at, latest) if t is not None)
+        earlier = F.col("ingested_at") < F.lit(at.isoformat(" ")).cast("timestamp_ntz")
+        landed = rows.filter(F.col("ingested_at").isNotNull())
+        below, upto = landed.agg(F.max(F.when(earlier, F.col("filed"))), F.max("filed")).first()
+        known = self.below if self.at == at else self.upto
+        return Seen(at, _latest(known, below), _latest(self.upto, upto))
+
+
+def _latest(*days: dt.date | None) -> dt.date | None:
+    return max((d for d in days if d is not None), default=None)
+
+
+SEEN_STATE = "epoch long, before struct<at:timestamp_ntz,below:date,upto:date>, now struct<at:timestamp_ntz,below:date,upto:date>"
+
+
 def keep_on_time(rows: DataFrame, carried: Column | None = None, late_days: int = LATE_DAYS) -> DataFrame:
     """Rows whose filing date is at most ``late_days`` before the greatest filing date among
     rows landed strictly earlier (``carried`` is that maximum from earlier batches)."""
@@ -150,8 +186,9 @@ def windowed_complaint_counts_stream(spark: SparkSession, source: DataFrame, sta
                                      checkpoint: str, late_days: int = LATE_DAYS) -> StreamingQuery:
     """Weekly distinct complaints per component by filing week, dropping late rows.
 
-    State kept between batches: the greatest filing date seen so far (recorded with the epoch
-    it was raised by, so a replayed epoch reuses the value from before it) and the distinct
+    The source must come in order of landing; rows with equal landing times may fall into several
+    batches. State kept between batches: the greatest filing dates seen so far (recorded with the
+    epoch that raised them, so a replayed epoch reuses those from before it) and the distinct
     (week, component, complaint) keys. Counts are rebuilt from the keys after each batch.
     """
     mark = VersionedTable(f"{state_path}/mark")
@@ -161,19 +198,16 @@ def windowed_complaint_counts_stream(spark: SparkSession, source: DataFrame, sta
     def step(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         stored = mark.read(s)
-        before = None
+        before = Seen()
         if stored is not None:
             row = stored.first()
-            before = row.before if row.epoch == epoch else row.mark
+            before = Seen(*(row.before if row.epoch == epoch else row.now))
         rows = filed_rows(batch)
-        carried = F.lit(before).cast("date") if before is not None else None
-        kept = weekly_pairs(keep_on_time(rows, carried, late_days))
+        kept = weekly_pairs(keep_on_time(rows, before.carried(), late_days))
         current = keys.read(s)
         merged = kept if current is None else current.unionByName(kept).distinct()
         keys.publish(s, merged)
-        top = rows.agg(F.max("filed")).first()[0]
-        new_mark = max([d for d in (before, top) if d is not None], default=None)
-        mark.publish(s, s.createDataFrame([(epoch, before, new_mark)], "epoch long, before date, mark date"))
+        mark.publish(s, s.createDataFrame([(epoch, before, before.after(rows))], SEEN_STATE))
         counts.publish(s, keys.read(s).groupBy("week_start", "component").agg(F.count(F.lit(1)).alias("complaints")))
 
     return _start(source, step, checkpoint)

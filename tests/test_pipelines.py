@@ -108,3 +108,15 @@ def test_complaint_counts_come_in_key_order(spark):
     clean = cp.clean_complaints(complaint_case(spark), "ACME", "TRAIL")
     got = [tuple(r)[:5] for r in cp.complaint_counts(clean, AS_OF).collect()]
     assert got == sorted(got)
+
+
+def test_invalid_dates_and_counts_are_written(spark, tmp_path):
+    from tests.conftest import tables
+
+    feed = spark.read.parquet(f"{tables('sf0.001')}/complaint_feed.parquet")
+    invalid = cp.invalid_date_rows(feed).count()
+    cp.run_clean_complaints(spark, tables("sf0.001"), out_dir=f"file://{tmp_path}/clean")
+    counts = cp.run_complaint_counts_all_vehicles(spark, tables("sf0.001"), AS_OF, f"file://{tmp_path}/all")
+    assert spark.read.parquet(f"file://{tmp_path}/clean/quarantine").count() == invalid > 0
+    assert spark.read.parquet(f"file://{tmp_path}/all/quarantine").count() == invalid
+    assert spark.read.parquet(f"file://{tmp_path}/all/counts").count() == counts.count() > 0

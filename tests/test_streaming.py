@@ -95,3 +95,25 @@ def test_late_rows_are_dropped(spark):
     # 2 is 151 days behind 1 (landed earlier) and goes; 3 is 116 days behind and stays; 4 landed
     # with 1, so 1 does not count against it.
     assert kept == {1, 3, 4}
+
+
+def test_equal_landing_times_in_several_batches_give_the_one_batch_answer(spark):
+    import datetime as dt
+
+    from tests import rows
+
+    base = dt.datetime(2026, 1, 1)
+    spec = [("01/01/2025", 0), ("06/01/2025", 1), ("01/08/2025", 1), ("01/15/2025", 2), ("06/08/2025", 2)]
+    feed = rows.complaints(spark, [
+        {"odiNumber": i, "components": "A", "dateComplaintFiled": filed, "ingested_at": base + dt.timedelta(day)}
+        for i, (filed, day) in enumerate(spec)
+    ])
+    folder = tempfile.mkdtemp(prefix="kerbside-stream-")
+    for i in range(len(spec)):
+        feed.filter(F.col("odiNumber") == i).coalesce(1).write.parquet(f"{folder}/in/slice-{i:03d}")
+    out = "file://" + folder
+    q = streams.windowed_complaint_counts_stream(spark, reader(spark, folder, "complaint_feed"), f"{out}/state", f"{out}/ck")
+    q.awaitTermination()
+    weeks = {r.week_start for r in VersionedTable(f"{out}/state/counts").read(spark).collect()}
+    # The row filed on 8 January landed together with that of 1 June and stays; that of 15 January landed later and goes.
+    assert weeks == {dt.date(2024, 12, 30), dt.date(2025, 5, 26), dt.date(2025, 1, 6), dt.date(2025, 6, 2)}
