@@ -1,15 +1,18 @@
 """End-to-end jobs: read, clean, count, write both tables, publish the dated snapshot.
 
-Every output is staged and moved into place with one rename, and a step whose final output
-already exists is not run again, so a run stopped midway and started again with the same
-output folder and run date leaves no partial or doubled rows. The snapshot append carries a
-batch id derived from the output folder and run date, so it happens once per run.
+Every run has an id, by default derived from the landed input files. A step that a run has
+finished is not repeated, so a run stopped midway and started again leaves no partial or doubled
+rows and appends its snapshot once. A run with another id, such as one after new data has landed,
+replaces the detail and aggregate tables of its date; what it replaces stays beside them under a
+name that readers skip. The history gets one snapshot a run; ``republish_snapshot`` replaces those
+of a date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +22,7 @@ from kerbside.schemas import COMPLAINT_COUNT_COLUMNS, CONNECTOR_COUNT_COLUMNS
 from kerbside.sinks import files
 from kerbside.sinks.csv import read_lines, write_single_csv
 from kerbside.sinks.tables import HistoryTable
-from kerbside.tables import read_table
+from kerbside.tables import read_table, table_path
 
 
 def connector_history(path: str) -> HistoryTable:
@@ -46,28 +49,32 @@ def republish_snapshot(spark: SparkSession, df: DataFrame, dataset: str, target:
     return history_for(dataset, target).replace(spark, df, day)
 
 
-def _batch_id(job: str, out_dir: str, day: dt.date) -> str:
-    return hashlib.sha1(f"{job}|{out_dir.rstrip('/')}|{day.isoformat()}".encode()).hexdigest()[:16]
+def _batch_id(run: str, run_id: str) -> str:
+    return hashlib.sha1(f"{run}|{run_id}".encode()).hexdigest()[:16]
 
 
-def _write_parquet_once(df: DataFrame, path: str) -> None:
+def _once(spark: SparkSession, run: str, name: str, run_id: str, write: Callable[[str], object]) -> str:
+    """Path of the output ``name``, written unless this run has already done so."""
+    path, done = f"{run}/{name}", f"{run}/_{name}-{run_id}"
+    if not files.exists(spark, done):
+        write(path)
+        files.write_text(spark, done, "")
+    return path
+
+
+def _replace_parquet(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
-    if files.exists(spark, path):
-        return
     parent = path.rstrip("/").rsplit("/", 1)[0]
     staged = files.staging_path(parent, "parquet-")
     df.write.mode("errorifexists").parquet(staged)
+    if files.exists(spark, path):
+        files.rename(spark, path, files.staging_path(parent, "old-"))
     if not files.rename(spark, staged, path):
         raise RuntimeError(f"could not publish {path}")
 
 
-def _write_csv_once(df: DataFrame, path: str, order: list[str]) -> None:
-    if not files.exists(df.sparkSession, path):
-        write_single_csv(df, path, order)
-
-
 def stations_job(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date | None = None,
-                 history: str | None = None) -> DataFrame:
+                 history: str | None = None, run_id: str | None = None) -> DataFrame:
     """Stations job: detail table (Parquet), aggregate (CSV with header) and the snapshot.
 
     Returns the connector counts as published.
@@ -75,30 +82,30 @@ def stations_job(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.d
     as_of = as_of or dt.date.today()
     run = f"{out_dir.rstrip('/')}/stations-{as_of.isoformat()}"
     feed = station_plan.read_feed(spark, tables_dir)
-    detail_path, aggregate_path = f"{run}/detail", f"{run}/connector_counts.csv"
-    _write_parquet_once(station_plan.clean_stations(feed, as_of), detail_path)
-    detail = spark.read.parquet(detail_path)
-    counts = station_plan.connector_counts(detail)
-    _write_csv_once(counts, aggregate_path, station_plan.COUNT_KEYS)
+    run_id = run_id or files.listing_digest(spark, table_path(tables_dir, "station_feed"))[:16]
+    detail = _once(spark, run, "detail", run_id, lambda path: _replace_parquet(station_plan.clean_stations(feed, as_of), path))
+    counts = station_plan.connector_counts(spark.read.parquet(detail))
+    _once(spark, run, "connector_counts.csv", run_id, lambda path: write_single_csv(counts, path, station_plan.COUNT_KEYS))
     table = connector_history(history or f"{out_dir.rstrip('/')}/connector_history")
-    table.append(spark, counts, as_of, _batch_id("stations", out_dir, as_of))
+    table.append(spark, counts, as_of, _batch_id(run, run_id))
     return counts
 
 
 def complaints_job(spark: SparkSession, tables_dir: str, out_dir: str, make: str = complaint_plan.MAKE,
                    model: str = complaint_plan.MODEL, as_of: dt.date | None = None,
-                   history: str | None = None) -> DataFrame:
+                   history: str | None = None, run_id: str | None = None) -> DataFrame:
     """Complaints job: quarantine, detail table, aggregate CSV and the snapshot."""
     as_of = as_of or dt.date.today()
     run = f"{out_dir.rstrip('/')}/complaints-{make}-{model}-{as_of.isoformat()}"
     feed = read_table(spark, tables_dir, "complaint_feed")
-    _write_parquet_once(complaint_plan.invalid_date_rows(feed), f"{run}/quarantine")
-    _write_parquet_once(complaint_plan.clean_complaints(feed, make, model), f"{run}/detail")
-    detail = spark.read.parquet(f"{run}/detail")
-    counts = complaint_plan.complaint_counts(detail, as_of)
-    _write_csv_once(counts, f"{run}/complaint_counts.csv", complaint_plan.COUNT_KEYS)
+    run_id = run_id or files.listing_digest(spark, table_path(tables_dir, "complaint_feed"))[:16]
+    _once(spark, run, "quarantine", run_id, lambda path: _replace_parquet(complaint_plan.invalid_date_rows(feed), path))
+    clean = complaint_plan.clean_complaints(feed, make, model)
+    detail = _once(spark, run, "detail", run_id, lambda path: _replace_parquet(clean, path))
+    counts = complaint_plan.complaint_counts(spark.read.parquet(detail), as_of)
+    _once(spark, run, "complaint_counts.csv", run_id, lambda path: write_single_csv(counts, path, complaint_plan.COUNT_KEYS))
     table = complaint_history(history or f"{out_dir.rstrip('/')}/complaint_history")
-    table.append(spark, counts, as_of, _batch_id(f"complaints-{make}-{model}", out_dir, as_of))
+    table.append(spark, counts, as_of, _batch_id(run, run_id))
     return counts
 
 

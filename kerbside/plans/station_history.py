@@ -152,7 +152,9 @@ def run_stations_job_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
     from kerbside.session import run_folder
 
     history = connector_history(f"{run_folder(spark, 'stations-backfill')}/history")
-    history.replace_many(spark, stations_backfill(read_feed(spark, tables_dir)))
+    feed = read_feed(spark, tables_dir)
+    months = feed.filter("fetched_at is not null").select(F.last_day("fetched_at")).distinct().collect()
+    history.replace_many(spark, stations_backfill(feed), [month for month, in months])
     return history.read(spark)
 
 

@@ -7,6 +7,7 @@ so a reader never sees a half-written folder and a stopped run leaves only stagi
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of what lies at ``path``: another one
+    after new data has landed there."""
+    fs, p = _fs(spark, path)
+    entries = sorted(f"{s.getPath().getName()}|{s.getLen()}|{s.getModificationTime()}" for s in fs.listStatus(p))
+    return hashlib.sha256("\n".join(entries).encode()).hexdigest()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst``; false if ``dst`` already exists (nothing is overwritten)."""
     fs, s = _fs(spark, src)

@@ -15,8 +15,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.sinks import files
 
@@ -127,13 +129,18 @@ class HistoryTable:
             if files.rename(spark, staged, target):
                 return target
 
-    def replace_many(self, spark: SparkSession, df: DataFrame) -> list[str]:
-        """Replace every date present in ``df`` (one Spark write, then one rename per date)."""
+    def replace_many(self, spark: SparkSession, df: DataFrame, days: Iterable[dt.date] = ()) -> list[str]:
+        """Replace every date present in ``df`` (one Spark write, then one rename per date). Dates
+        in ``days`` without rows in ``df`` are emptied."""
         files.mkdirs(spark, self.path)
         staged = files.staging_path(self.path, "replace-")
         cols = [c for c in self.columns if c != self.date_col] + [self.date_col]
         self._bind(df).select(*cols).write.partitionBy(self.date_col).mode("errorifexists").parquet(staged)
         done = []
+        written = set(files.list_names(spark, staged))
+        for day in days:
+            if f"{self.date_col}={day.isoformat()}" not in written:
+                done.append(self.replace(spark, df.filter(F.lit(False)), day))
         for name in sorted(files.list_names(spark, staged)):
             if not name.startswith(f"{self.date_col}="):
                 continue

@@ -169,3 +169,29 @@ def test_jdbc_append_checks_columns_before_connecting(spark):
     partial = spark.createDataFrame([("M", 1)], "manufacturer string, numComplaints bigint")
     with pytest.raises(ValueError, match="productMake"):
         jdbc.jdbc_append_complaints(partial, "jdbc:unused://nowhere")
+
+
+def test_history_replace_many_empties_named_dates(spark):
+    t = HistoryTable(folder() + "/h", "day", COLS)
+    d1, d2 = dt.date(2026, 1, 31), dt.date(2026, 2, 28)
+    dated = spark.createDataFrame([(d1, "a", 1), (d2, "b", 2)], "day date, k string, n bigint")
+    t.replace_many(spark, dated, [d1, d2])
+    t.replace_many(spark, dated.filter("k = 'a'"), [d1, d2])
+    assert [tuple(r) for r in t.read(spark).collect()] == [(d1, "a", 1)]
+
+
+def test_complaints_job_on_new_data_replaces_its_tables(spark, tmp_path):
+    day = dt.date(2026, 12, 31)
+    out, source = folder(), str(tmp_path / "tables")
+    feed = spark.read.parquet(f"{tables('sf0.001')}/complaint_feed.parquet").coalesce(1)
+    detail = f"{out}/complaints-VANTOR-RIDGEBACK-{day.isoformat()}/detail"
+    feed.write.parquet(f"{source}/complaint_feed.parquet")
+    jobs.complaints_job(spark, source, out, as_of=day)
+    jobs.complaints_job(spark, source, out, as_of=day)
+    before = spark.read.parquet(detail).count()
+    history = jobs.complaint_history(f"{out}/complaint_history")
+    snapshot = history.read(spark).count()
+    feed.write.mode("append").parquet(f"{source}/complaint_feed.parquet")
+    jobs.complaints_job(spark, source, out, as_of=day)
+    assert spark.read.parquet(detail).count() == 2 * before > 0
+    assert history.read(spark).count() == 2 * snapshot
