@@ -38,12 +38,16 @@ SHORTEST = 256
 CHOICE = 32
 REMAINDERS = 256
 MOST_WORDS = 1_000_000
+CLOSING = ".,!?;:"
 
 
 class WordTokens:
     """Token ids of whole texts, for a tokenizer that never joins over white space.
 
-    Each distinct word is tokenized once and remembered, apart from the punctuation that ends it.
+    Each distinct word is tokenized once and remembered. Closing marks after a letter or digit are
+    remembered on their own. Elsewhere they belong to a longer run of signs, as in ``f(x);``, which
+    is one unit for the tokenizer; so does a letter that turns into a letter and a sign when it is
+    normalized. Only ASCII letters and digits are therefore parted from the marks.
     """
 
     def __init__(self, tokenizer: str):
@@ -71,7 +75,8 @@ class WordTokens:
         words = split_words(texts)
         known = words.vocabulary
         known = pc.if_else(pc.string_is_ascii(known), pc.ascii_lower(known), known)
-        cores = pc.utf8_rtrim(known, ".,!?;:")
+        apart = pc.match_substring_regex(known, f"[0-9A-Za-z][{CLOSING}]+$")
+        cores = pc.if_else(apart, pc.utf8_rtrim(known, CLOSING), known)
         tails = [w[len(c):] for w, c in zip(known.to_pylist(), cores.to_pylist(), strict=True)]
         parts = np.stack([self.places(cores.to_pylist()), self.places(tails)], axis=1)[words.code].ravel()
         length = np.diff(self.cuts)[parts]

@@ -110,6 +110,7 @@ def test_odd_words_are_tokenized_as_in_whole_texts():
 
     path = packing.word_tokenizer()
     texts = ["It's, DON'T!? Été. H̱ İ a b x\u0085y 12:30;; ...\t z ẞΣ. 한글, 'll", None, "", "?! a.b,c.", "a" * 5000]
+    texts += ["(a word).", 'say "yes".', "50%.", 'a "word", f(x); x_. **b**: it\'s. 5! \u0130. \u0958, \u00e9. \ufb2a;"']
     ids, cuts = packing.WordTokens(open(path, encoding="utf-8").read()).encode(pa.array(texts))
     plain = Tokenizer.from_file(path)
     for text, a, b in zip(texts, cuts, cuts[1:], strict=False):
