@@ -23,6 +23,9 @@ from kerbside.session import checkpointed
 
 NEAREST = 5
 MOST_PIVOTS = 4096
+# Pivots have a smaller cosine than this with each other; so many times the wanted number are drawn to choose from.
+APART = 0.9
+DRAWS = 3
 
 
 def unit_rows(vectors: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -89,14 +92,28 @@ def link_block(group: pa.Table, least: float) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(first[keep]), pa.array(root[keep]), pa.array(count[keep])], ["a", "b", "n"])
 
 
+def keep_apart(rows: np.ndarray, most: int) -> np.ndarray:
+    """The first rows, up to ``most``, that aren't close to one kept before. With many pivots inside
+    a dense group, its vectors would have their nearest ones in almost random order."""
+    kept, n = np.empty((min(most, len(rows)), rows.shape[1])), 0
+    for row in rows:
+        if n == len(kept):
+            break
+        if (kept[:n] @ row < APART).all():
+            kept[n] = row
+            n += 1
+    return kept[:n]
+
+
 def choose_pivots(classes: DataFrame, seed: int) -> dict[int, np.ndarray]:
-    """Pivots for every vector length: as many as the square root of the number of vectors, 64
-    at least and ``MOST_PIVOTS`` at most, drawn by the hash of their ids."""
+    """Pivots for every vector length, drawn by the hash of their ids and kept apart: as many as the
+    square root of the number of vectors, 64 at least and ``MOST_PIVOTS`` at most, or fewer if
+    most vectors lie close together."""
     pivots = {}
     for size, n in classes.groupBy("size").count().collect():
         wanted = min(MOST_PIVOTS, max(64, math.isqrt(n)))
-        drawn = classes.filter(F.col("size") == size).orderBy(F.xxhash64(F.lit(seed), "first"), "first").limit(wanted)
-        pivots[size] = unit_rows(pa.array([r["vec"] for r in drawn.select("vec").collect()]), size)
+        drawn = classes.filter(F.col("size") == size).orderBy(F.xxhash64(F.lit(seed), "first"), "first").limit(DRAWS * wanted)
+        pivots[size] = keep_apart(unit_rows(drawn.select("vec").toArrow()["vec"], size), wanted)
     return pivots
 
 

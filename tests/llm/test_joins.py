@@ -138,5 +138,18 @@ def test_vector_links_against_brute_force(spark, monkeypatch, block):
     assert sum(got[i]["component_id"] != root for i, root in expected.items()) <= 0.03 * len(expected)
 
 
+def test_links_inside_a_large_group_of_unequal_near_copies(spark):
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(3000, 64))
+    rows[::3] = rows[0] + 0.1 * rng.normal(size=(1000, 64))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r for r in pivot_index.near_copies(frame).collect()}
+    assert all(got[i]["n_links"] <= n for i, n in enumerate(links))
+    assert sum(r["n_links"] for r in got.values()) >= 0.97 * links.sum() > 900_000
+    assert sum(got[i]["component_id"] != 0 for i in range(0, 3000, 3)) <= 10
+
+
 def test_no_vectors(spark):
     assert pivot_index.near_copies(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
