@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,11 +30,16 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-# Looser credential contexts; their values count only if they are hard to guess.
+# Looser credential contexts; their values count only if they are hard to guess. The group ``prose``
+# marks those that ordinary sentences have too.
 CONTEXT = re.compile(
-    r"""(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|private[_ -]?key|credential|bearer|authorization)"""
-    r"""(?:["']?\x20{0,8}(?:[:=]|=>|->)|\x20{1,8}is:?|)\x20{0,8}["'`]?([!#-&(-_a-~]{8,})""", re.I | re.A
+    r"""(?:(?:password|passwd|passphrase|pwd|secret|token|api[_ -]?key|private[_ -]?key|credential|bearer|authorization)"""
+    r"""(?:[_ -]?(?:access|key|value|base64|prod|production|staging|live|dev|test|[0-9]{1,3})){0,3}"""
+    r"""(?:["']?\x20{0,8}(?:=>|->|[:=])|(?P<prose>\x20{1,8}is:?))\x20{0,8}["'`]?(?:(?:bearer|basic)\x20{1,8})?"""
+    r"""|(?P<bearer>bearer\x20{1,8}))["'`]?(?P<value>[!#-&(-_a-~]{8,})""", re.I | re.A
 )
+# Marks after a value that belong to the text around it.
+CLOSING = ".,;:)]}>"
 MAY_HOLD = (
     r"(?i:passw|secret|token|api[_ -]?key|passphrase|pwd|private[_ -]?key|credential|bearer|authorization)"
     r"|AKIA|[0-9a-f]{24}"
@@ -126,13 +132,15 @@ def secret_spans(text: str, least_bits: float) -> list[Span]:
     values += [("access", m.span(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     values += [("hex", m.span(), m[0]) for m in HEX.finditer(text) if len(m[0]) >= 24]
     fixed = sorted(span for _, span, _ in values)
+    reach = list(accumulate((end for _, end in fixed), max, initial=0))
     spans = [(kind, *span, guess_bits(value)) for kind, span, value in values]
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        before = fixed[: bisect_left(fixed, (end, 0))]
-        if any(start < b for _, b in before[-len(BASE_KINDS):]):
+        (start, end), value = m.span("value"), m["value"]
+        if reach[bisect_left(fixed, (start + 1, 0))] >= start + len(value.rstrip(CLOSING)):
             continue
-        if re.search("[0-9]", m[1]) and (bits := guess_bits(m[1])) >= least_bits:
+        if (m["prose"] or m["bearer"]) and not re.search("[0-9]", value):
+            continue
+        if (bits := guess_bits(value)) >= least_bits:
             spans.append(("guess", start, end, bits))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -143,8 +151,9 @@ def find_secrets(
     """One row per row of ``docs``: its id and ``spans``, by start, then by kind as in ``KINDS``.
 
     ``assign``, ``access`` and ``hex`` are the fixed forms and always reported, each with the
-    guess cost of its value; ``guess`` is a value in a looser credential context that holds a
-    digit and takes ``least_bits`` or more. Positions count code points, the end is exclusive.
+    guess cost of its value; ``guess`` is a value in a looser credential context that takes
+    ``least_bits`` or more, and holds a digit if the context is one of ordinary sentences. It is
+    left out where a fixed form covers it, and overlaps one that ends early. Positions count code points, the end is exclusive.
     Null and empty texts give no spans, equal rows equal spans; other columns are ignored.
     """
 
