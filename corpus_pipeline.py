@@ -34,8 +34,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draws documents so that sources, languages and topics come closer to equal shares."""
-    return draw_documents(docs)
+    """Draws documents so that sources, languages and topics come closer to equal shares; those of
+    rare ones can come several times."""
+    return draw_documents(docs, repeat=True)
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

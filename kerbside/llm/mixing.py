@@ -130,10 +130,22 @@ def mix_documents(
     )
 
 
-def draw_documents(docs: DataFrame, share: float = 0.7, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` drawn by ``mix_documents``, with all their columns."""
-    drawn = mix_documents(docs, share, id_col=id_col, **options).filter("drawn").select(id_col).distinct()
-    return docs.join(stored(drawn, "drawn-documents"), id_col, "left_semi").select(docs.columns)
+def draw_documents(
+    docs: DataFrame, share: float = 0.7, seed: int = 11, id_col: str = "doc_id", repeat: bool = False, **options
+) -> DataFrame:
+    """The rows of ``docs`` drawn by ``mix_documents``, with all their columns.
+
+    Each is returned once, so a combination with too few tokens falls short of its target. With
+    ``repeat`` the returned tokens meet the targets: rows come ``chance * weight`` times on
+    average, those of such combinations more than once. The fraction is drawn by id and ``seed``.
+    """
+    mix = mix_documents(docs, share, seed=seed, id_col=id_col, **options)
+    times = F.col("chance") * F.col("weight")
+    more = unit(F.xxhash64(F.lit(seed), id_col)) < times - F.floor(times)
+    copies = F.floor(times) + more.cast("long") if repeat else F.col("drawn").cast("long")
+    drawn = mix.groupBy(F.col(id_col).alias("drawn_id")).agg(F.max(copies).alias("drawn_copies")).filter("drawn_copies > 0")
+    rows = docs.join(stored(drawn, "drawn-documents"), F.col(id_col) == F.col("drawn_id"))
+    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), "drawn_copies"))).select(docs.columns)
 
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kerbside.llm import licenses, mixing, packing, sharding
 
 COLUMNS = "doc_id long, text string, source string, lang string"
@@ -85,6 +86,14 @@ def test_drawn_documents_keep_their_columns(docs):
     assert mixing.draw_documents(docs.limit(0), 0.5).count() == 0
 
 
+def test_drawn_tokens_meet_targets_beyond_what_a_source_holds(spark):
+    data = [(i, "some words of text", "rare" if i % 10 == 0 else "usual", "aa") for i in range(20_000)]
+    drawn = corpus_pipeline.source_mix(spark, spark.createDataFrame(data, COLUMNS), "").toPandas()
+    assert abs((drawn["source"] == "rare").mean() - 0.25) < 0.01
+    assert abs(len(drawn) / len(data) - 0.7) < 0.01
+    assert set(drawn["doc_id"]) >= set(range(0, 20_000, 10))
+
+
 def test_windows_are_an_exact_round_trip(docs):
     path = packing.word_tokenizer()
     got = packing.pack_documents(docs.dropDuplicates(["doc_id"]), path, window=1024, step_windows=4).toPandas()
