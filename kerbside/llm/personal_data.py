@@ -27,6 +27,14 @@ KINDS = (*BASE_KINDS, "login", "account")
 # Words that announce an account or identity number.
 CUES = ("iban", "account", "acct", "passport", "ssn", "tax id", "customer id", "driver license")
 
+# Letters and digits of an IBAN by country.
+IBAN_LENGTHS = {code: int(n) for n, codes in (row.split(":") for row in (
+    "15:NO", "16:BE", "18:DK FK FO FI GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+    "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV",
+    "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+)) for code in codes.split()}
+
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -39,12 +47,12 @@ ANCHOR = r"[@+0-9]|://"
 
 
 def anchors() -> ahocorasick.Automaton:
+    """Finds the anchors in texts whose ASCII letters are in lower case."""
     automaton = ahocorasick.Automaton()
     for sign, kind in [("@", "@"), ("+", "+"), ("://", "/"), *((str(d), "0") for d in range(10))]:
         automaton.add_word(sign, (kind, len(sign)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("cue", len(form)))
+        automaton.add_word(cue, ("cue", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -71,6 +79,15 @@ def is_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97 == 1
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN that ``text`` begins with ends, or 0. Words may follow it."""
+    ends = [i for i, c in enumerate(text, 1) if c.isalnum()]
+    length = IBAN_LENGTHS.get(text[:2].upper(), len(ends))
+    if length > len(ends) or text[ends[length - 1]:][:1].isalnum():
+        length = len(ends)
+    return next((ends[n - 1] for n in (length, len(ends)) if is_iban(text[:ends[n - 1]])), 0)
+
+
 def account_end(text: str, start: int) -> tuple[int, int] | None:
     """The number announced by a cue that ends at ``start``: an IBAN with right check digits, or
     its leading run of words with digits, six digits or more."""
@@ -78,8 +95,8 @@ def account_end(text: str, start: int) -> tuple[int, int] | None:
     if not found:
         return None
     begin, value = found.start(1), found[1]
-    if is_iban(value):
-        return begin, found.end()
+    if length := iban_end(value):
+        return begin, begin + length
     number = re.match(r"[A-Za-z]{0,3}[0-9]+(?:[ -][0-9]+)*", value)
     if number and 6 <= len(only_digits(number[0])) <= 20:
         return begin, begin + number.end()
@@ -89,7 +106,9 @@ def account_end(text: str, start: int) -> tuple[int, int] | None:
 def personal_spans(automaton: ahocorasick.Automaton, text: str) -> Iterator[Span]:
     """Spans of a text in the order of its anchors. Within a kind they never overlap."""
     email_end = ip_end = card_end = phone_end = account_to = 0
-    for last, (anchor, length) in automaton.iter(text):
+    # Bytes fold A-Z only, so all positions stay.
+    folded = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    for last, (anchor, length) in automaton.iter(folded):
         at = last + 1 - length
         if anchor == "0":
             if at >= ip_end:
