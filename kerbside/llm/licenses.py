@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.texts import read_corpus
 
-# One-line notices by licence (SPDX identifiers). Licence files lie in the folder "known_licenses".
+# One-line notices by licence (SPDX identifiers). Licence files lie in the folder "known_licenses",
+# named by licence; a second wording has a note in brackets after it.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -75,7 +76,7 @@ def _canonical(line: Column) -> Column:
 def known_digests(spark: SparkSession) -> DataFrame:
     """(digest, license) of all known notices and files: a fixed table that comes with the library."""
     texts = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
-    texts += [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "known_licenses").glob("*.txt"))]
+    texts += [(path.stem.split(" ")[0], path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "known_licenses").glob("*.txt"))]
     known = spark.createDataFrame(texts, "license string, text string")
     return known.select(whole_digest(canonical_lines(F.col("text"))).alias("digest"), "license").dropDuplicates(["digest"])
 

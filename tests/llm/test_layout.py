@@ -145,3 +145,12 @@ def test_licences_in_any_spelling(spark):
         1: ("MIT", ["MIT"]), 2: (None, ["Apache-2.0"]), 3: ("MIT", ["MIT"]), 4: none, 5: none, 6: none, 7: none,
         8: (None, ["CC-BY-NC-4.0", "MIT"]),
     }
+
+
+def test_whole_licence_texts_are_known(spark):
+    texts = {name: open(f"/usr/share/common-licenses/{file}", encoding="utf-8").read() for name, file in (
+        ("Apache-2.0", "Apache-2.0"), ("GPL-3.0", "GPL-3"), ("LGPL-2.1", "LGPL-2.1"), ("BSD-3-Clause", "BSD"), ("MPL-2.0", "MPL-2.0"),
+        ("CC0-1.0", "CC0-1.0"),
+    )}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r["doc_id"]: r["file_license"] for r in licenses.find_licenses(frame).collect()} == {name: name for name in texts}
