@@ -117,7 +117,7 @@ def kernel(words: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Likeness of every word to those numbered ``marks``; also the table entries of the landmarks and
     their weights there."""
     text = letters(words)
-    row = np.repeat(np.arange(len(words)), text.length)
+    row = np.repeat(np.arange(len(words), dtype=np.int32), text.length)
     scale = norms(text.length).astype(np.float32)
     rows, entries, weights = (np.concatenate(c) for c in zip(*(
         (row[inside], entry[inside], np.float32(weight) / scale[row[inside]]) for entry, inside, weight in subsequences(text)
@@ -128,11 +128,12 @@ def kernel(words: pa.Array, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     used, column = np.unique(entries[own], return_inverse=True)
     landmarks = np.zeros((len(marks), len(used)), np.float32)
     np.add.at(landmarks, (place[rows[own]], column), weights[own])
-    column = np.full(1 << TABLE_BITS, -1)
+    column = np.full(1 << TABLE_BITS, -1, np.int32)
     column[used] = np.arange(len(used))
     column = column[entries]
-    order = np.flatnonzero(column >= 0)
-    order = order[np.argsort(rows[order], kind="stable")]
+    known = column >= 0
+    rows, column, weights = rows[known], column[known], weights[known]
+    order = np.argsort(rows, kind="stable")
     rows, column, weights = rows[order], column[order], weights[order]
     likeness = np.zeros((len(words), len(marks)), np.float32)
     for a in range(0, len(words), 2048):
@@ -159,14 +160,20 @@ def trained(words: pa.Array, bad: np.ndarray, good: np.ndarray) -> np.ndarray:
     likeness, used, landmarks = kernel(words, marks)
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     half = (vectors / np.sqrt(np.maximum(values, 1e-2))) @ vectors.T
-    rows = np.hstack([likeness @ half, np.ones((len(words), 1), np.float32)]).astype(np.float32)
+    # In parts, since the driver holds these rows: one copy of them is enough.
+    parts = [slice(a, a + 4096) for a in range(0, len(words), 4096)]
+    rows = np.ones((len(words), len(marks) + 1), np.float32)
+    for part in parts:
+        rows[part, :-1] = likeness[part] @ half
+    del likeness
     bad, good = 0.5 * bad / bad.sum(), 0.5 * good / good.sum()
     found = np.zeros(rows.shape[1])
     for _ in range(30):
         margin = rows @ found
         on_bad, on_good = bad * (margin < 1), good * (margin > -1)
         slope = FIRM * found + rows.T @ (on_bad * (margin - 1) + on_good * (margin + 1))
-        bend = (rows * (on_bad + on_good)[:, None].astype(np.float32)).T @ rows + FIRM * np.eye(len(found))
+        weight = (on_bad + on_good).astype(np.float32)[:, None]
+        bend = sum((rows[part] * weight[part]).T @ rows[part] for part in parts) + FIRM * np.eye(len(found))
         step = np.linalg.solve(bend, slope)
         found -= step
         if np.abs(step).max() < 1e-3:
