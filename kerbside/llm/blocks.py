@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ BLOCK = 2048
 
 
 def compare_in_blocks(
-    rows: DataFrame, keys: list[str], order: str, compare: Callable[[pa.Table], pa.RecordBatch], schema: str,
+    rows: DataFrame, keys: list[str], order: str, compare: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str,
     block: int = BLOCK, payload: DataFrame | None = None,
 ) -> DataFrame:
     """Results of ``compare`` on pieces of every group, such that any two rows of a group meet.
@@ -37,7 +37,7 @@ def compare_in_blocks(
     by = [*keys, "x", "y"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(compare, sorted_groups(batches, by))
+        return itertools.chain.from_iterable(map(compare, sorted_groups(batches, by)))
 
     return pieces.repartition(*by).sortWithinPartitions(*by, order).mapInArrow(run, schema)
 

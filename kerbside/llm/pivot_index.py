@@ -141,7 +141,7 @@ def near_copies(
     )
     lists = index_vectors(classes, choose_pivots(classes, seed))
     found = checkpointed(compare_in_blocks(
-        lists, ["label", "size", "list"], "first", lambda group: link_block(group, least), "a long, b long, n long"
+        lists, ["label", "size", "list"], "first", lambda group: [link_block(group, least)], "a long, b long, n long"
     ))
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     roots = least_reachable(found.select("a", "b")).withColumnRenamed("node", "first")

@@ -11,6 +11,7 @@ that can be similar at all.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,13 @@ from kerbside.llm.texts import map_parts, map_texts, read_corpus, split_words, s
 # Similarity as a fraction: intersection * OF >= union * SHARE.
 SHARE, OF = 80, 100
 BAND_RATIO = 1.7
-PARTS, OPEN_PARTS = 3, 1
+PARTS, OPEN_PARTS = 2, 1
 
-# Cells of the histogram that rules out most pairs before their sets are compared.
-SKETCH = 128
+# Bits of a sketch for each element of a set, at least; the sketches rule out most pairs before their sets are compared.
+SKETCH_BITS = 4
+# Smaller sets are similar to none but equal ones.
+LEAST_SIZE = 4
+PAIRS = 1 << 16
 # Links of every set that the first pass looks for under each signature.
 FIRST_LINKS = 4
 
@@ -88,11 +92,13 @@ def signatures(row: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.nda
     A set takes part in the band of its size, and in the next one if sets there can still be
     similar to it. Signatures without an element say nothing and are left out, as long as the
     set has enough full groups to be found by those; a set that has not gives all of them, so
-    that two such sets meet.
+    that two such sets meet. Sets of fewer than ``LEAST_SIZE`` elements have none.
     """
-    if not len(row):
-        return row, shingle
     ids, first, size = np.unique(row, return_index=True, return_counts=True)
+    large = size >= LEAST_SIZE
+    ids, first, size = ids[large], first[large], size[large]
+    if not len(ids):
+        return row[:0], shingle[:0]
     starts = band_starts(int(size.max()))
     home = np.searchsorted(starts, size, side="right") - 1
     out_row, out_sign = [], []
@@ -135,19 +141,36 @@ def set_keys(row: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ids, size, mixed(total + size.astype(np.uint64)).view(np.int64)
 
 
+def sketches(row: np.ndarray, shingle: np.ndarray) -> list[bytes]:
+    """A sketch of every set that is not empty: for each of 64 or more cells, whether it holds an odd
+    number of elements. Two sets differ in at least as many elements as their sketches in bits."""
+    _, own, size = np.unique(row, return_inverse=True, return_counts=True)
+    cells = 1 << np.maximum(np.ceil(np.log2(SKETCH_BITS * size)).astype(np.int64), 6)
+    ends = np.cumsum(cells)
+    at = (ends - cells)[own] + (shingle & (cells[own] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=cells.sum()) & 1).astype(np.uint8), bitorder="little")
+    return [odd[a:b].tobytes() for a, b in zip((ends - cells) // 8, ends // 8, strict=True)]
+
+
+def folded(sketch: pa.ChunkedArray) -> np.ndarray:
+    """Sketches as rows of equal length. A cell of a shorter sketch joins cells of a longer one."""
+    words = [np.frombuffer(s, np.uint64) for s in sketch.to_pylist()]
+    least = min(map(len, words))
+    return np.stack([np.bitwise_xor.reduce(w.reshape(-1, least)) for w in words])
+
+
 def text_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: id, ``n_shingles``, key of the set and a histogram of its hashes."""
+    """Per row: id, ``n_shingles``, key of the set and its sketch."""
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         row, shingle = shingle_sets(part.column(1))
         ids, size, key = set_keys(row, shingle)
         n = part.num_rows
-        sizes, keys = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        sizes, keys, sketch = np.zeros(n, np.int64), np.zeros(n, np.int64), np.full(n, None)
         sizes[ids], keys[ids] = size, key
-        cells = np.bincount(row * SKETCH + (shingle >> np.uint64(57)).astype(np.int64), minlength=n * SKETCH)
-        sketch = np.minimum(cells, 255).astype(np.uint8).reshape(n, SKETCH)
+        sketch[ids] = sketches(row, shingle)
         return pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.array([r.tobytes() for r in sketch], pa.binary())],
+            [part.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.array(sketch, pa.binary())],
             ["id", "n_shingles", "key", "sketch"],
         )
 
@@ -188,39 +211,37 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return signed.withColumns(ends).filter("low <> high").select(sets.alias("signature"), "key").distinct()
 
 
-def near_in_block(n: np.ndarray, root: np.ndarray, sketch: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that may be similar and aren't linked yet; up to ``most`` for each row."""
-    left, right = [], []
-    for a in range(0, len(n), 64):
-        b = slice(a, a + 64)
+def near_in_block(n: np.ndarray, root: np.ndarray, sketch: np.ndarray, most: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that may be similar and aren't linked yet, in parts; up to ``most`` for each row."""
+    for a in range(0, len(n), 16):
+        b = slice(a, a + 16)
         limit = most_different(n[b, None], n[None])
         near = (root[b, None] != root[None]) & (np.abs(n[b, None] - n[None]) <= limit)
         near &= np.arange(len(n))[b, None] > np.arange(len(n))[None]
         i, j = np.nonzero(near)
+        step = max(1, PAIRS * 8 // sketch.shape[1])
         close = np.concatenate([
-            np.abs(sketch[a + i[k:k + 65_536]] - sketch[j[k:k + 65_536]]).sum(1, dtype=np.int64) for k in range(0, len(i), 65_536)
+            np.bitwise_count(sketch[a + i[k:k + step]] ^ sketch[j[k:k + step]]).sum(1, dtype=np.int64) for k in range(0, len(i), step)
         ] or [np.zeros(0)]) <= limit[i, j]
         i, j = i[close], j[close]
         if most:
             keep = np.arange(len(i)) - np.searchsorted(i, i) < most
             i, j = i[keep], j[keep]
-        left.append(a + i)
-        right.append(j)
-    return np.concatenate(left), np.concatenate(right)
+        if len(i):
+            yield a + i, j
 
 
 def candidates(members: DataFrame, classes: DataFrame, most: int | None) -> DataFrame:
-    """Distinct pairs (a, b) of sets that share a signature, are not linked yet and pass the
-    histogram bound. Signatures with many sets are compared block by block in several tasks."""
+    """Distinct pairs (a, b) of sets that share a signature, are not linked yet and whose sketches
+    differ in few bits. Signatures with many sets are compared block by block in several tasks."""
     by_sign = W.partitionBy("signature")
     unlinked = members.withColumns({"low": F.min("root").over(by_sign), "high": F.max("root").over(by_sign)})
 
-    def compare(group: pa.Table) -> pa.RecordBatch:
+    def compare(group: pa.Table) -> Iterator[pa.RecordBatch]:
         first, n, root = (group[c].to_numpy() for c in ("first", "n_shingles", "root"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
-        i, j = near_in_block(n, root, sketch, most)
-        low, high = np.minimum(first[i], first[j]), np.maximum(first[i], first[j])
-        return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+        for i, j in near_in_block(n, root, folded(group["sketch"]), most):
+            low, high = np.minimum(first[i], first[j]), np.maximum(first[i], first[j])
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
     rows = unlinked.filter("low <> high").select("signature", "first", "root")
     sets = classes.select("first", "n_shingles", "sketch")

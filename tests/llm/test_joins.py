@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import blocks, components, pivot_index, shingle_join
@@ -77,10 +78,24 @@ def test_similar_sets_always_share_a_signature():
                 if not len(b) or 100 * both < 80 * (n + len(b) - both):
                     continue
                 row = np.repeat([0, 1], [len(a), len(b)])
+                if both == n == len(b):
+                    continue
                 row, sign = shingle_join.signatures(row, np.concatenate([a, b]))
                 assert set(sign[row == 0]) & set(sign[row == 1]), (n, changed)
 
 
+@pytest.mark.parametrize("size", [60, 300, 3000])
+def test_near_misses_in_a_large_group_are_seldom_compared(size):
+    """Sets with a Jaccard similarity of 0.75 share signatures, but their sketches tell them apart."""
+    rng = np.random.default_rng(size)
+    common = rng.integers(0, 2**64, size * 6 // 7, dtype=np.uint64)
+    sets = [np.sort(np.concatenate([common, rng.integers(0, 2**64, size - len(common), dtype=np.uint64)])) for _ in range(200)]
+    row, n = np.repeat(np.arange(200), size), np.full(200, size)
+    sketch = shingle_join.folded(pa.chunked_array([pa.array(shingle_join.sketches(row, np.concatenate(sets)))]))
+    met = sum(len(i) for i, _ in shingle_join.near_in_block(n, np.arange(200), sketch, None))
+    assert met < (0.5 if size == 60 else 0.02) * 200 * 199 / 2
+
+
 def test_components_of_paths_stars_and_cliques(spark):
     rng = random.Random(4)
     links = [(i, i + 1) for i in range(200, 260)] + [(500, i) for i in range(400, 480)] + [(7, 7), (9, 8)]
@@ -93,15 +108,13 @@ def test_components_of_paths_stars_and_cliques(spark):
 
 
 def test_blocks_let_all_pairs_of_a_group_meet(spark):
-    import pyarrow as pa
-
     rows = spark.createDataFrame([(g, i) for g, n in ((1, 1), (2, 7), (3, 40)) for i in range(n)], "g long, i long")
 
     def pairs(group):
         i = group["i"].to_pylist()
         assert len(i) <= 20 * 2
         met = [(group["g"][0].as_py(), a, b) for a in i for b in i if a < b]
-        return pa.RecordBatch.from_arrays([pa.array([m[k] for m in met], pa.int64()) for k in range(3)], ["g", "a", "b"])
+        return [pa.RecordBatch.from_arrays([pa.array([m[k] for m in met], pa.int64()) for k in range(3)], ["g", "a", "b"])]
 
     met = {tuple(r) for r in blocks.compare_in_blocks(rows, ["g"], "i", pairs, "g long, a long, b long", block=10).collect()}
     assert met == {(g, a, b) for g, n in ((2, 7), (3, 40)) for a in range(n) for b in range(a + 1, n)}
