@@ -148,7 +148,8 @@ def sketches(row: np.ndarray, shingle: np.ndarray) -> list[bytes]:
     cells = 1 << np.maximum(np.ceil(np.log2(SKETCH_BITS * size)).astype(np.int64), 6)
     ends = np.cumsum(cells)
     at = (ends - cells)[own] + (shingle & (cells[own] - 1).astype(np.uint64)).astype(np.int64)
-    odd = np.packbits((np.bincount(at, minlength=cells.sum()) & 1).astype(np.uint8), bitorder="little")
+    odd = np.zeros(cells.sum() // 8, np.uint8)
+    np.bitwise_xor.at(odd, at >> 3, (1 << (at & 7)).astype(np.uint8))
     return [odd[a:b].tobytes() for a, b in zip((ends - cells) // 8, ends // 8, strict=True)]
 
 
