@@ -148,13 +148,17 @@ def complaint_spike_detection(feed: DataFrame, baseline_weeks: int = 8, min_coun
     full = series.join(weekly, keys + ["week_start"], "left").fillna(0, ["complaints"])
     w = Window.partitionBy(*keys).orderBy("week_start").rowsBetween(-baseline_weeks, -1)
     scored = full.select(
-        "*", F.count(F.lit(1)).over(w).alias("_n"),
+        "*", F.count(F.lit(1)).over(w).alias("_n"), F.sum("complaints").over(w).alias("_sum"),
+        F.sum(F.col("complaints") * F.col("complaints")).over(w).alias("_squares"),
         F.avg(F.col("complaints").cast("double")).over(w).alias("baseline_mean"),
         F.stddev_pop(F.col("complaints").cast("double")).over(w).alias("baseline_sd"),
     )
+    # count > mean + sigmas * sd, squared and in whole numbers, so that rounding decides no tie.
+    above = F.col("_n") * F.col("complaints") - F.col("_sum")
+    spread = F.col("_n") * F.col("_squares") - F.col("_sum") * F.col("_sum")
     flagged = scored.filter(
         (F.col("_n") == baseline_weeks) & (F.col("complaints") >= min_count)
-        & (F.col("complaints") > F.col("baseline_mean") + sigmas * F.col("baseline_sd"))
+        & (above > 0) & (above * above > sigmas * sigmas * spread)
     )
     return flagged.select(*keys, "week_start", F.col("complaints").cast("long"), "baseline_mean", "baseline_sd")
 

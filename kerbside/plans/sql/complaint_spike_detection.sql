@@ -20,9 +20,10 @@ WITH r AS (
   SELECT s.*, coalesce(w.complaints, 0) AS complaints
   FROM series s LEFT JOIN weekly w USING (productMake, productModel, component, week_start)
 ), scored AS (
-  SELECT *, count(*) OVER win AS n, avg(complaints) OVER win AS baseline_mean, stddev_pop(complaints) OVER win AS baseline_sd
+  SELECT *, count(*) OVER win AS n, avg(complaints) OVER win AS baseline_mean, stddev_pop(complaints) OVER win AS baseline_sd,
+         8 * complaints - sum(complaints) OVER win AS above, 8 * sum(complaints * complaints) OVER win - pow(sum(complaints) OVER win, 2) AS spread
   FROM full_series
   WINDOW win AS (PARTITION BY productMake, productModel, component ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
 )
 SELECT productMake, productModel, component, week_start, complaints, baseline_mean, baseline_sd
-FROM scored WHERE n = 8 AND complaints >= 3 AND complaints > baseline_mean + 3 * baseline_sd
+FROM scored WHERE n = 8 AND complaints >= 3 AND above > 0 AND above * above > 9 * spread

@@ -65,6 +65,11 @@ FETCH_REQUESTS = (
     "requested_at timestamp_ntz"
 )
 
+RECALLS = (
+    "recall_id bigint, campaign_number bigint, make string, model string, model_year string, "
+    "component string, report_date string"
+)
+
 # Declared schemas as DDL strings; spark.read.schema accepts them directly.
 TABLES: dict[str, str] = {
     "station_feed": STATION_FEED,
@@ -72,6 +77,7 @@ TABLES: dict[str, str] = {
     "vehicle_specs": VEHICLE_SPECS,
     "api_responses": API_RESPONSES,
     "fetch_requests": FETCH_REQUESTS,
+    "recalls": RECALLS,
 }
 
 # Published aggregates, in their column order.

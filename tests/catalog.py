@@ -1,11 +1,13 @@
 """Query name -> function of (spark, tables_dir), for the tests."""
 
 from kerbside.plans import (
+    charger_gaps,
     complaint_reports,
     complaints,
     jobs,
     landing,
     learning,
+    recalls,
     registry,
     similarity,
     station_history,
@@ -58,6 +60,9 @@ QUERIES = {
     "complaint_spike_detection": complaint_reports.run_complaint_spike_detection,
     "complaints_per_vehicle_spec": complaint_reports.run_complaints_per_vehicle_spec,
     "vehicle_ev_efficiency_by_class": vehicle_reports.run_vehicle_ev_efficiency_by_class,
+    "nearest_fast_charger": charger_gaps.run_nearest_fast_charger,
+    "complaint_spike_recalls": recalls.run_complaint_spike_recalls,
+    "complaint_recall_overlap": recalls.run_complaint_recall_overlap,
     "response_validation": responses.run_response_validation,
     "json_envelope_scan_stations": responses.run_json_envelope_scan_stations,
     "json_envelope_scan_complaints": responses.run_json_envelope_scan_complaints,

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 from kerbside.plans.sql import reference_sql
 
-TABLES = ["station_feed", "complaint_feed", "vehicle_specs", "api_responses", "fetch_requests"]
+TABLES = ["station_feed", "complaint_feed", "vehicle_specs", "api_responses", "fetch_requests", "recalls"]
 
 
 def norm(v):
