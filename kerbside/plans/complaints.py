@@ -164,7 +164,7 @@ def run_complaint_counts_all_vehicles(
     feed = read_table(spark, tables_dir, "complaint_feed")
     invalid_date_rows(feed).write.parquet(f"{out_dir}/quarantine")
     complaint_counts(clean_complaints(feed, None, None), as_of).write.parquet(f"{out_dir}/counts")
-    return spark.read.parquet(f"{out_dir}/counts")
+    return spark.read.parquet(f"{out_dir}/counts").orderBy(*COUNT_KEYS)
 
 
 def run_distinct_complaint_counts(spark: SparkSession, tables_dir: str, make: str = MAKE, model: str = MODEL) -> DataFrame:

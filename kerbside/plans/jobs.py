@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.plans import complaints as complaint_plan
 from kerbside.plans import stations as station_plan
 from kerbside.schemas import COMPLAINT_COUNT_COLUMNS, CONNECTOR_COUNT_COLUMNS
+from kerbside.session import run_folder
 from kerbside.sinks import files
 from kerbside.sinks.csv import read_lines, write_single_csv
 from kerbside.sinks.tables import HistoryTable
@@ -39,14 +40,14 @@ def history_for(dataset: str, path: str) -> HistoryTable:
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, dataset: str, target: str, day: dt.date,
-                     batch_id: str | None = None) -> str:
+                     batch_id: str | None = None) -> None:
     """Append a dated aggregate to its history table, binding columns by name."""
-    return history_for(dataset, target).append(spark, df, day, batch_id)
+    history_for(dataset, target).append(spark, df, day, batch_id)
 
 
-def republish_snapshot(spark: SparkSession, df: DataFrame, dataset: str, target: str, day: dt.date) -> str:
+def republish_snapshot(spark: SparkSession, df: DataFrame, dataset: str, target: str, day: dt.date) -> None:
     """Replace the rows of ``day`` in the history table; other dates stay untouched."""
-    return history_for(dataset, target).replace(spark, df, day)
+    history_for(dataset, target).replace(spark, df, day)
 
 
 def _batch_id(run: str, run_id: str) -> str:
@@ -54,11 +55,13 @@ def _batch_id(run: str, run_id: str) -> str:
 
 
 def _once(spark: SparkSession, run: str, name: str, run_id: str, write: Callable[[str], object]) -> str:
-    """Path of the output ``name``, written unless this run has already done so."""
-    path, done = f"{run}/{name}", f"{run}/_{name}-{run_id}"
-    if not files.exists(spark, done):
+    """Path of the output ``name``, written unless it already comes from this run. A marker beside each
+    output names the run that wrote it last."""
+    path, marker = f"{run}/{name}", f"{run}/_{name}-run"
+    if files.read_text(spark, marker) != run_id:
+        files.write_text(spark, marker, "")
         write(path)
-        files.write_text(spark, done, "")
+        files.write_text(spark, marker, run_id)
     return path
 
 
@@ -73,16 +76,11 @@ def _replace_parquet(df: DataFrame, path: str) -> None:
         raise RuntimeError(f"could not publish {path}")
 
 
-def stations_job(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date | None = None,
-                 history: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Stations job: detail table (Parquet), aggregate (CSV with header) and the snapshot.
-
-    Returns the connector counts as published.
-    """
-    as_of = as_of or dt.date.today()
+def stations_job_on(feed: DataFrame, out_dir: str, as_of: dt.date, run_id: str, history: str | None = None) -> DataFrame:
+    """Stations job on station rows: detail table (Parquet), aggregate (CSV with header) and the
+    snapshot. Returns the connector counts as published."""
+    spark = feed.sparkSession
     run = f"{out_dir.rstrip('/')}/stations-{as_of.isoformat()}"
-    feed = station_plan.read_feed(spark, tables_dir)
-    run_id = run_id or files.listing_digest(spark, table_path(tables_dir, "station_feed"))[:16]
     detail = _once(spark, run, "detail", run_id, lambda path: _replace_parquet(station_plan.clean_stations(feed, as_of), path))
     counts = station_plan.connector_counts(spark.read.parquet(detail))
     _once(spark, run, "connector_counts.csv", run_id, lambda path: write_single_csv(counts, path, station_plan.COUNT_KEYS))
@@ -91,14 +89,18 @@ def stations_job(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.d
     return counts
 
 
-def complaints_job(spark: SparkSession, tables_dir: str, out_dir: str, make: str = complaint_plan.MAKE,
-                   model: str = complaint_plan.MODEL, as_of: dt.date | None = None,
-                   history: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Complaints job: quarantine, detail table, aggregate CSV and the snapshot."""
-    as_of = as_of or dt.date.today()
+def stations_job(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date | None = None,
+                 history: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Stations job on the landed station feed; by default a run is named after the landed files."""
+    run_id = run_id or files.listing_digest(spark, table_path(tables_dir, "station_feed"))[:16]
+    return stations_job_on(station_plan.read_feed(spark, tables_dir), out_dir, as_of or dt.date.today(), run_id, history)
+
+
+def complaints_job_on(feed: DataFrame, out_dir: str, make: str, model: str, as_of: dt.date, run_id: str,
+                      history: str | None = None) -> DataFrame:
+    """Complaints job on complaint rows: quarantine, detail table, aggregate CSV and the snapshot."""
+    spark = feed.sparkSession
     run = f"{out_dir.rstrip('/')}/complaints-{make}-{model}-{as_of.isoformat()}"
-    feed = read_table(spark, tables_dir, "complaint_feed")
-    run_id = run_id or files.listing_digest(spark, table_path(tables_dir, "complaint_feed"))[:16]
     _once(spark, run, "quarantine", run_id, lambda path: _replace_parquet(complaint_plan.invalid_date_rows(feed), path))
     clean = complaint_plan.clean_complaints(feed, make, model)
     detail = _once(spark, run, "detail", run_id, lambda path: _replace_parquet(clean, path))
@@ -109,58 +111,60 @@ def complaints_job(spark: SparkSession, tables_dir: str, out_dir: str, make: str
     return counts
 
 
-# Runners: each run writes under a new folder in the shared work folder and returns what it wrote.
-
-def _run_dir(spark: SparkSession, name: str) -> str:
-    from kerbside.session import run_folder
+def complaints_job(spark: SparkSession, tables_dir: str, out_dir: str, make: str = complaint_plan.MAKE,
+                   model: str = complaint_plan.MODEL, as_of: dt.date | None = None,
+                   history: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Complaints job on the landed complaint feed; by default a run is named after the landed files."""
+    run_id = run_id or files.listing_digest(spark, table_path(tables_dir, "complaint_feed"))[:16]
+    return complaints_job_on(read_table(spark, tables_dir, "complaint_feed"), out_dir, make, model, as_of or dt.date.today(), run_id, history)
 
-    return run_folder(spark, name)
 
+# Runners: each run writes under a new folder in the shared work folder and returns what it wrote.
 
 def run_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _run_dir(spark, "stations-job")
+    out = run_folder(spark, "stations-job")
     stations_job(spark, tables_dir, out)
-    return connector_history(f"{out}/connector_history").read(spark)
+    return connector_history(f"{out}/connector_history").read(spark).orderBy("monthYearHistory", *station_plan.COUNT_KEYS[1:])
 
 
 def run_complaints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _run_dir(spark, "complaints-job")
+    out = run_folder(spark, "complaints-job")
     complaints_job(spark, tables_dir, out)
-    return complaint_history(f"{out}/complaint_history").read(spark)
+    return complaint_history(f"{out}/complaint_history").read(spark).orderBy(*complaint_plan.COUNT_KEYS)
 
 
 def run_csv_export_complaint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{_run_dir(spark, 'csv-complaints')}/complaint_counts.csv"
+    path = f"{run_folder(spark, 'csv-complaints')}/complaint_counts.csv"
     write_single_csv(complaint_plan.run_complaint_counts(spark, tables_dir), path, complaint_plan.COUNT_KEYS)
     return read_lines(spark, path)
 
 
 def run_csv_export_connector_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{_run_dir(spark, 'csv-connectors')}/connector_counts.csv"
+    path = f"{run_folder(spark, 'csv-connectors')}/connector_counts.csv"
     write_single_csv(station_plan.run_connector_counts(spark, tables_dir), path, station_plan.COUNT_KEYS)
     return read_lines(spark, path)
 
 
 def run_publish_connector_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = connector_history(f"{_run_dir(spark, 'publish-connectors')}/history")
+    table = connector_history(f"{run_folder(spark, 'publish-connectors')}/history")
     table.append(spark, station_plan.run_connector_counts(spark, tables_dir), dt.date.today())
     return table.read(spark)
 
 
 def run_publish_complaint_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = complaint_history(f"{_run_dir(spark, 'publish-complaints')}/history")
+    table = complaint_history(f"{run_folder(spark, 'publish-complaints')}/history")
     table.append(spark, complaint_plan.run_complaint_counts(spark, tables_dir), dt.date.today())
     return table.read(spark)
 
 
 def run_republish_connector_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = connector_history(f"{_run_dir(spark, 'republish-connectors')}/history")
+    table = connector_history(f"{run_folder(spark, 'republish-connectors')}/history")
     table.replace(spark, station_plan.run_connector_counts(spark, tables_dir), dt.date.today())
     return table.read(spark)
 
 
 def run_republish_complaint_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = complaint_history(f"{_run_dir(spark, 'republish-complaints')}/history")
+    table = complaint_history(f"{run_folder(spark, 'republish-complaints')}/history")
     table.replace(spark, complaint_plan.run_complaint_counts(spark, tables_dir), dt.date.today())
     return table.read(spark)
 

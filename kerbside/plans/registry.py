@@ -8,13 +8,14 @@ again or in any order of batches gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import service_time_utc, utc_instant
 from kerbside.functions.text import vehicle_name
 from kerbside.schemas import STATION_LANDING
-from kerbside.sinks.tables import VersionedTable
+from kerbside.session import run_folder
+from kerbside.sinks.tables import KeyedTable
 from kerbside.tables import read_table
 
 ORDER = ["request_id", "page", "rec_pos"]
@@ -57,54 +58,40 @@ def station_registry(feed: DataFrame) -> DataFrame:
     return registry_from_versions(station_versions(feed))
 
 
-def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Union of known and new distinct records, each keeping its latest landing."""
-    new = station_versions(batch)
-    if current is None:
-        return new
-    return station_versions(current.select(*new.columns).unionByName(new))
+def station_history(feed: DataFrame) -> DataFrame:
+    """Every version of every station with the time it was valid.
 
+    One row per station id and instant of ``updated_at``, from its latest row in input order.
+    ``valid_from`` is that instant in UTC and ``valid_to`` the next one of the station, null for its last
+    version. Unreadable text counts as one instant before all others. A version that lands late takes
+    its place between the others.
+    """
+    values = [c for c in feed.columns if c != "id"]
+    row = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(ORDER)], *[F.col(_q(c)) for c in values])
+    versions = feed.groupBy("id", utc_instant("updated_at").alias("valid_from")).agg(F.max(row).alias("_pick"))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy(F.asc_nulls_first("valid_from")))
+    return versions.select(
+        *[F.col("id") if c == "id" else F.col(f"_pick.{_q(c)}").alias(c) for c in feed.columns],
+        "valid_from", following.alias("valid_to"),
+    )
 
-class StationRegistry:
-    """The registry table kept under one folder: ``versions`` (mergeable state) and ``current``.
 
-    ``merge`` folds a batch of landed rows in and publishes new versions of both tables; each
-    publish is atomic, so a stopped merge leaves the previous registry readable and a rerun of
-    the same batch changes nothing.
-    """
+# Stored tables, kept current by merging landed rows.
+
+def registry_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["id"], station_registry)
+
+
+def history_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["id"], station_history)
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-        self.versions = VersionedTable(f"{self.path}/versions")
-        self.current = VersionedTable(f"{self.path}/current")
-
-    def merge(self, spark: SparkSession, batch: DataFrame) -> DataFrame:
-        """Fold ``batch`` in. Only station ids present in the batch can change, so only their
-        versions and registry rows are re-aggregated; all other rows are copied as they are.
-        The set of touched ids is small per batch and is joined by adaptive execution, which
-        broadcasts it when its measured size allows."""
-        known = self.versions.read(spark)
-        if known is None:
-            self.versions.publish(spark, station_versions(batch))
-            self.current.publish(spark, registry_from_versions(self.versions.read(spark)))
-            return self.current.read(spark)
-        touched = batch.select("id").distinct()
-        new = station_versions(batch)
-        kept = known.join(touched, "id", "left_anti")
-        redone = station_versions(known.join(touched, "id", "left_semi").select(*new.columns).unionByName(new))
-        self.versions.publish(spark, kept.unionByName(redone))
-        state = self.versions.read(spark)
-        current = self.current.read(spark)
-        if current is None:
-            # A stop between the two first publishes: rebuild the whole registry once.
-            self.current.publish(spark, registry_from_versions(state))
-            return self.current.read(spark)
-        fresh = registry_from_versions(state.join(touched, "id", "left_semi"))
-        self.current.publish(spark, current.join(touched, "id", "left_anti").unionByName(fresh))
-        return self.current.read(spark)
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        return self.current.read(spark)
+
+def vehicle_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["id"], vehicle_latest_specs)
+
+
+def complaint_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["odiNumber"], complaint_master)
 
 
 def vehicle_latest_specs(specs: DataFrame) -> DataFrame:
@@ -179,28 +166,19 @@ def master_products(master: DataFrame) -> DataFrame:
     return p.drop("p", "products").filter(F.col("productMake").isNotNull() & F.col("productModel").isNotNull())
 
 
-# Runners.
+# Runners: each merges a whole landed table into a new stored table and reads that back.
 
 def run_station_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole station feed into a new registry folder and read the registry back."""
-    from kerbside.session import run_folder
+    return registry_table(run_folder(spark, "station-registry")).merge(read_table(spark, tables_dir, "station_feed"))
 
-    registry = StationRegistry(run_folder(spark, "station-registry"))
-    feed = read_table(spark, tables_dir, "station_feed")
-    return registry.merge(spark, feed)
 
+def run_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history_table(run_folder(spark, "station-history")).merge(read_table(spark, tables_dir, "station_feed"))
 
-def run_vehicle_latest_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from kerbside.session import run_folder
 
-    table = VersionedTable(run_folder(spark, "vehicle-specs"))
-    table.publish(spark, vehicle_latest_specs(read_table(spark, tables_dir, "vehicle_specs")))
-    return table.read(spark)
+def run_vehicle_latest_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vehicle_table(run_folder(spark, "vehicle-specs")).merge(read_table(spark, tables_dir, "vehicle_specs"))
 
 
 def run_complaint_master_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from kerbside.session import run_folder
-
-    table = VersionedTable(run_folder(spark, "complaint-master"))
-    table.publish(spark, complaint_master(read_table(spark, tables_dir, "complaint_feed")))
-    return table.read(spark)
+    return complaint_table(run_folder(spark, "complaint-master")).merge(read_table(spark, tables_dir, "complaint_feed"))

@@ -1,186 +1,105 @@
-"""Parquet tables with atomic updates: versioned keyed tables and dated history tables.
+"""Stored tables that jobs add to: keyed tables built up from landed rows, and dated histories.
 
-Versioned table: every update writes a complete new version ``v00000012`` (staged, then moved
-into place with one rename); readers take the highest version. A stopped update leaves only
-a staging folder, so readers never see a half-written table. Older versions stay as history.
-
-History table: one folder per snapshot date ``<date_col>=YYYY-MM-DD`` holding generations, each
-holding published batches. Appending adds a batch to the current generation; replacing a date
-adds a complete new generation in one rename. Readers see the newest generation of each date,
-so a date is never seen half written.
+Both are plain Parquet folders written by Spark's own writers. A write that fails leaves the table
+as it was, since Spark moves new files into place only when all are written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.session import checkpointed
 from kerbside.sinks import files
 
-VERSION = re.compile(r"^v(\d{8})$")
 
+def _replace_partitions(rows: DataFrame, by: str, path: str) -> None:
+    """Write ``rows`` in place of the partitions that they fall into; all others stay untouched."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
-class VersionedTable:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in files.list_names(spark, self.path):
-            m = VERSION.match(name)
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
+class KeyedTable:
+    """A table with one or more rows for each key, derived from everything that has landed for it.
 
-    def current_path(self, spark: SparkSession) -> str | None:
-        vs = self.versions(spark)
-        return f"{self.path}/v{vs[-1]:08d}" if vs else None
+    ``landed`` holds all landed rows and ``current`` what ``derive`` makes of them. Both are cut into
+    ``parts`` by the hash of ``keys``. A merge appends its batch and derives anew only those parts that
+    it touches. ``derive`` must treat rows of different keys apart and count repeated rows once; then any
+    order of batches, and a batch merged again after a stop, give the same table. ``parts`` is fixed for
+    the life of a table: more parts make a small batch rewrite less.
+    """
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        path = self.current_path(spark)
-        if path is None:
-            return None
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
+    PART = "key_part"
+
+    def __init__(self, path: str, keys: list[str], derive: Callable[[DataFrame], DataFrame], parts: int = 16):
+        self.landed, self.current = (f"{path.rstrip('/')}/{name}" for name in ("landed", "current"))
+        self.keys, self.derive, self.parts = keys, derive, parts
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        # Spark gathers the rows of a part for few files, but splits a part that is much larger than others.
+        return rows.withColumn(self.PART, F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")).hint("rebalance", self.PART)
 
-    def publish(self, spark: SparkSession, df: DataFrame) -> str:
-        """Write ``df`` as the next version; returns its path."""
-        files.mkdirs(spark, self.path)
-        staged = files.staging_path(self.path)
-        df.write.mode("errorifexists").parquet(staged)
-        while True:
-            vs = self.versions(spark)
-            target = f"{self.path}/v{(vs[-1] + 1 if vs else 1):08d}"
-            if files.rename(spark, staged, target):
-                return target
+    def merge(self, batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        rows = self._in_parts(batch)
+        touched = [part for part, in rows.select(self.PART).distinct().collect()]
+        if not touched:
+            known = self.read(spark)
+            return self.derive(batch) if known is None else known
+        rows.write.mode("append").partitionBy(self.PART).parquet(self.landed)
+        known = spark.read.parquet(self.landed).filter(F.col(self.PART).isin(touched)).drop(self.PART)
+        _replace_partitions(self._in_parts(self.derive(known)), self.PART, self.current)
+        return self.read(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current rows, or None before the first merge."""
+        return spark.read.parquet(self.current).drop(self.PART) if files.exists(spark, self.current) else None
 
 
 class HistoryTable:
-    """Dated snapshots kept as ``<date_col>=<date>/gen=<n>/batch=<id>`` Parquet folders.
+    """Dated snapshots in one Parquet table, partitioned by date.
 
-    Readers take, for every date, only its highest generation. Appending adds a batch folder to
-    the current generation; replacing a date writes the next generation whole and moves it into
-    place with one rename, so a date is never seen half written and other dates are untouched.
+    The column ``batch_id`` tells which write a row came with. A date that was replaced by nothing
+    keeps one row without it, which ``read`` leaves out.
     """
 
     def __init__(self, path: str, date_col: str, columns: list[str]):
-        self.path = path.rstrip("/")
-        self.date_col = date_col
-        self.columns = columns
-
-    def _date_dir(self, day: dt.date) -> str:
-        return f"{self.path}/{self.date_col}={day.isoformat()}"
-
-    def _generations(self, spark: SparkSession, day_dir: str) -> list[int]:
-        gens = []
-        for name in files.list_names(spark, day_dir):
-            if name.startswith("gen="):
-                gens.append(int(name[4:]))
-        return sorted(gens)
-
-    def _prepare(self, df: DataFrame) -> DataFrame:
-        missing = [c for c in self.columns if c not in df.columns and c != self.date_col]
-        if missing:
-            raise ValueError(f"snapshot lacks columns: {', '.join(missing)}")
-        # Bind by name: the stored order is the table's, whatever the input order.
-        return df.select(*[c for c in self.columns if c != self.date_col])
-
-    def has_batch(self, spark: SparkSession, day: dt.date, batch_id: str) -> bool:
-        day_dir = self._date_dir(day)
-        return any(
-            files.exists(spark, f"{day_dir}/gen={g:08d}/batch={batch_id}") for g in self._generations(spark, day_dir)
-        )
-
-    def append(self, spark: SparkSession, df: DataFrame, day: dt.date, batch_id: str | None = None) -> str:
-        """Add one snapshot batch for ``day``.
-
-        With a ``batch_id`` that is already present nothing is added, so a restarted run
-        appends its snapshot once. A failed write raises and leaves the table unchanged,
-        because only a staging folder was touched.
-        """
-        batch_id = batch_id or uuid.uuid4().hex
-        day_dir = self._date_dir(day)
-        if self.has_batch(spark, day, batch_id):
-            return day_dir
-        gens = self._generations(spark, day_dir)
-        gen = gens[-1] if gens else 1
-        target = f"{day_dir}/gen={gen:08d}/batch={batch_id}"
-        files.mkdirs(spark, self.path)
-        staged = files.staging_path(self.path, "append-")
-        self._prepare(df).write.mode("errorifexists").parquet(staged)
-        if not files.rename(spark, staged, target):
-            raise RuntimeError(f"could not publish {target}")
-        return target
-
-    def replace(self, spark: SparkSession, df: DataFrame, day: dt.date) -> str:
-        """Make ``df`` the only rows of ``day``, as a new generation moved in with one rename."""
-        day_dir = self._date_dir(day)
-        files.mkdirs(spark, self.path)
-        staged = files.staging_path(self.path, "replace-")
-        self._prepare(df).write.mode("errorifexists").parquet(f"{staged}/batch=0")
-        while True:
-            gens = self._generations(spark, day_dir)
-            target = f"{day_dir}/gen={(gens[-1] + 1 if gens else 1):08d}"
-            if files.rename(spark, staged, target):
-                return target
-
-    def replace_many(self, spark: SparkSession, df: DataFrame, days: Iterable[dt.date] = ()) -> list[str]:
-        """Replace every date present in ``df`` (one Spark write, then one rename per date). Dates
-        in ``days`` without rows in ``df`` are emptied."""
-        files.mkdirs(spark, self.path)
-        staged = files.staging_path(self.path, "replace-")
-        cols = [c for c in self.columns if c != self.date_col] + [self.date_col]
-        self._bind(df).select(*cols).write.partitionBy(self.date_col).mode("errorifexists").parquet(staged)
-        done = []
-        written = set(files.list_names(spark, staged))
-        for day in days:
-            if f"{self.date_col}={day.isoformat()}" not in written:
-                done.append(self.replace(spark, df.filter(F.lit(False)), day))
-        for name in sorted(files.list_names(spark, staged)):
-            if not name.startswith(f"{self.date_col}="):
-                continue
-            day_dir = f"{self.path}/{name}"
-            src = f"{staged}/{name}"
-            files.mkdirs(spark, f"{src}-gen")
-            if not files.rename(spark, src, f"{src}-gen/batch=0"):
-                raise RuntimeError(f"could not stage {src}")
-            while True:
-                gens = self._generations(spark, day_dir)
-                target = f"{day_dir}/gen={(gens[-1] + 1 if gens else 1):08d}"
-                if files.rename(spark, f"{src}-gen", target):
-                    done.append(target)
-                    break
-        return done
-
-    def _bind(self, df: DataFrame) -> DataFrame:
+        self.path, self.date_col, self.columns = path.rstrip("/"), date_col, columns
+
+    def _bound(self, df: DataFrame, batch_id: str) -> DataFrame:
+        """The table's columns by name, whatever their order in ``df``."""
         missing = [c for c in self.columns if c not in df.columns]
         if missing:
             raise ValueError(f"snapshot lacks columns: {', '.join(missing)}")
-        return df.select(*self.columns)
-
-    def current_paths(self, spark: SparkSession) -> list[str]:
-        paths = []
-        for name in sorted(files.list_names(spark, self.path)):
-            if not name.startswith(f"{self.date_col}="):
-                continue
-            day_dir = f"{self.path}/{name}"
-            gens = self._generations(spark, day_dir)
-            if gens:
-                paths.append(f"{day_dir}/gen={gens[-1]:08d}")
-        return paths
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        """The current rows of every date, in the table's column order (None if empty)."""
-        paths = self.current_paths(spark)
-        if not paths:
+        return df.select(*self.columns, F.lit(batch_id).alias("batch_id"))
+
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        return spark.read.parquet(self.path) if files.exists(spark, self.path) else None
+
+    def append(self, spark: SparkSession, df: DataFrame, day: dt.date, batch_id: str | None = None) -> None:
+        """Add a snapshot for ``day``; one whose ``batch_id`` is already there is not added again."""
+        rows = self._bound(df.withColumn(self.date_col, F.lit(day)), batch_id or uuid.uuid4().hex)
+        known = self._stored(spark) if batch_id else None
+        if known is None or known.filter((F.col(self.date_col) == F.lit(day)) & (F.col("batch_id") == batch_id)).isEmpty():
+            rows.write.mode("append").partitionBy(self.date_col).parquet(self.path)
+
+    def replace(self, spark: SparkSession, df: DataFrame, day: dt.date) -> None:
+        """Make ``df`` the only rows of ``day``."""
+        self.replace_many(spark, df.withColumn(self.date_col, F.lit(day)), [day])
+
+    def replace_many(self, spark: SparkSession, df: DataFrame, days: Iterable[dt.date] = ()) -> None:
+        """Replace every date present in ``df``. Dates in ``days`` without rows in ``df`` are emptied."""
+        rows = checkpointed(self._bound(df, uuid.uuid4().hex))
+        named = spark.createDataFrame([(day,) for day in days], f"`{self.date_col}` date")
+        emptied = named.join(rows.select(self.date_col).distinct(), self.date_col, "left_anti")
+        _replace_partitions(rows.unionByName(emptied, allowMissingColumns=True), self.date_col, self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """All rows in the table's column order, or None if nothing was ever written."""
+        known = self._stored(spark)
+        if known is None:
             return None
-        reader = spark.read.option("basePath", self.path)
-        if schema:
-            reader = reader.schema(schema)
-        df = reader.parquet(*paths)
-        return df.withColumn(self.date_col, df[self.date_col].cast("date")).select(*self.columns)
+        return known.filter("batch_id is not null").withColumn(self.date_col, F.col(self.date_col).cast("date")).select(*self.columns)

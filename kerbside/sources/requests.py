@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.session import run_folder
 from kerbside.tables import read_table
 
 # Base URLs of the three services as landed in the responses table.
@@ -159,12 +160,9 @@ def run_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_fetch_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-land every logged request through the executor fetch path, answered from the recorded
     responses (no network is used), and write the landed rows."""
-    from kerbside.session import run_folder
-    from kerbside.sinks.tables import VersionedTable
-
     rows = replay_requests(read_table(spark, tables_dir, "fetch_requests"), read_table(spark, tables_dir, "api_responses"))
     parts = max(1, spark.sparkContext.defaultParallelism)
     landed = fetch_responses(rows, ReplayTransport(), partitions=parts)
-    table = VersionedTable(run_folder(spark, "fetched-responses"))
-    table.publish(spark, landed)
-    return table.read(spark)
+    path = run_folder(spark, "fetched-responses")
+    landed.write.parquet(path)
+    return spark.read.parquet(path)

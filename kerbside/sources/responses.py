@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.numbers import whole_number
+from kerbside.session import run_folder
 from kerbside.tables import read_table
 
 # The array that holds the records of each endpoint's JSON envelope.
@@ -214,23 +215,16 @@ def run_json_envelope_scan_complaints(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_vehicle_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse vehicle responses and write the vehicle table (a new version), then read it back."""
-    from kerbside.session import run_folder
-    from kerbside.sinks.tables import VersionedTable
-
-    table = VersionedTable(run_folder(spark, "vehicle-records"))
-    table.publish(spark, vehicle_records(_responses(spark, tables_dir)))
-    return table.read(spark)
+    """Parse vehicle responses and write the vehicle table, then read it back."""
+    path = run_folder(spark, "vehicle-records")
+    vehicle_records(_responses(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_redact_response_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the responses with redacted URLs, then report them from the written table."""
-    from kerbside.session import run_folder
-    from kerbside.sinks.tables import VersionedTable
-
-    table = VersionedTable(run_folder(spark, "responses-redacted"))
-    table.publish(spark, redacted_responses(_responses(spark, tables_dir)))
-    stored = table.read(spark)
-    return stored.select(
+    path = run_folder(spark, "responses-redacted")
+    redacted_responses(_responses(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path).select(
         "response_id", "request_id", "endpoint", F.col("url").alias("url_redacted"), "had_key"
     ).dropDuplicates(["response_id"])

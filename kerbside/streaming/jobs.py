@@ -1,14 +1,15 @@
 """Restartable streaming jobs over landed tables.
 
 Each job reads a landed table as a file stream, keeps its progress in a checkpoint folder and
-writes through ``foreachBatch``. Every batch write is idempotent (keyed upserts, maxima, or
-one folder per epoch moved in with a rename), so a batch replayed after a restart changes
+writes through ``foreachBatch``. Every batch write is idempotent (merges of landed rows,
+or one folder per epoch), so a batch replayed after a restart changes
 nothing, and stopping and restarting at any point gives the same final tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.dates import parse_us_date, week_start
 from kerbside.operators.prefix import max_before
 from kerbside.plans.complaint_reports import listed_components, vehicle_products
-from kerbside.plans.registry import StationRegistry
+from kerbside.plans.registry import registry_table
 from kerbside.schemas import TABLES
 from kerbside.sinks import files
-from kerbside.sinks.tables import VersionedTable
+from kerbside.sinks.tables import KeyedTable
 from kerbside.sources.responses import classify_responses
 
 LATE_DAYS = 120
@@ -36,41 +37,19 @@ def table_stream(spark: SparkSession, folder: str, name: str, pattern: str | Non
     return reader.parquet(folder)
 
 
-def _start(df: DataFrame, handler, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    return (
-        df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-
+def _start(df: DataFrame, handler, checkpoint: str) -> StreamingQuery:
+    return df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
 
-
-def upsert_by_key(spark: SparkSession, table: VersionedTable, updates: DataFrame, keys: list[str]) -> None:
-    """Publish a new version where rows of ``updates`` replace rows with the same keys."""
-    current = table.read(spark)
-    if current is None:
-        table.publish(spark, updates)
-        return
-    kept = current.join(updates, _null_safe_keys(current, updates, keys), "left_anti")
-    table.publish(spark, kept.unionByName(updates))
+def _merged(source: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    return _start(source, lambda batch, epoch: table.merge(batch), checkpoint)
 
 
 # Station registry.
 
 def station_registry_stream(spark: SparkSession, source: DataFrame, registry_path: str, checkpoint: str) -> StreamingQuery:
     """Upsert every batch of landed station rows into the registry by station id."""
-    registry = StationRegistry(registry_path)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        registry.merge(batch.sparkSession, batch)
-
-    return _start(source, upsert, checkpoint)
+    return _merged(source, registry_table(registry_path), checkpoint)
 
 
 # Distinct complaints per vehicle component.
@@ -83,22 +62,21 @@ def complaint_component_pairs(feed: DataFrame) -> DataFrame:
     return listed_components(rows).select("odiNumber", *COMPONENT_KEYS)
 
 
-def complaint_component_stream(spark: SparkSession, source: DataFrame, counts_path: str, checkpoint: str) -> StreamingQuery:
-    """Running distinct complaints per make, model, year and component.
-
-    Streaming deduplication keeps every (complaint, vehicle, component) once across batches;
-    the aggregation then emits the changed counts each batch, which replace the stored ones.
-    """
-    table = VersionedTable(counts_path)
-    counts = (
-        complaint_component_pairs(source).dropDuplicates(["odiNumber", *COMPONENT_KEYS])
-        .groupBy(*COMPONENT_KEYS).agg(F.count(F.lit(1)).alias("complaints"))
+def distinct_complaints(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Counts the distinct complaints of each combination of ``keys``."""
+    return lambda pairs: (
+        pairs.select("odiNumber", *keys).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("complaints"))
     )
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        upsert_by_key(batch.sparkSession, table, batch, COMPONENT_KEYS)
 
-    return _start(counts, upsert, checkpoint, mode="update")
+def component_table(path: str) -> KeyedTable:
+    return KeyedTable(path, COMPONENT_KEYS, distinct_complaints(COMPONENT_KEYS))
+
+
+def complaint_component_stream(spark: SparkSession, source: DataFrame, counts_path: str, checkpoint: str) -> StreamingQuery:
+    """Running distinct complaints per make, model, year and component, each complaint counting once
+    however often it lands."""
+    return _merged(complaint_component_pairs(source), component_table(counts_path), checkpoint)
 
 
 # Response quarantine.
@@ -166,7 +144,7 @@ def _latest(*days: dt.date | None) -> dt.date | None:
     return max((d for d in days if d is not None), default=None)
 
 
-SEEN_STATE = "epoch long, before struct<at:timestamp_ntz,below:date,upto:date>, now struct<at:timestamp_ntz,below:date,upto:date>"
+SEEN_STATE = "at timestamp_ntz, below date, upto date"
 
 
 def keep_on_time(rows: DataFrame, carried: Column | None = None, late_days: int = LATE_DAYS) -> DataFrame:
@@ -182,33 +160,29 @@ def weekly_pairs(rows: DataFrame) -> DataFrame:
     return pieces.select("week_start", "component", "odiNumber").distinct()
 
 
+def week_table(path: str) -> KeyedTable:
+    keys = ["week_start", "component"]
+    return KeyedTable(path, keys, distinct_complaints(keys))
+
+
 def windowed_complaint_counts_stream(spark: SparkSession, source: DataFrame, state_path: str,
                                      checkpoint: str, late_days: int = LATE_DAYS) -> StreamingQuery:
     """Weekly distinct complaints per component by filing week, dropping late rows.
 
     The source must come in order of landing; rows with equal landing times may fall into several
-    batches. State kept between batches: the greatest filing dates seen so far (recorded with the
-    epoch that raised them, so a replayed epoch reuses those from before it) and the distinct
-    (week, component, complaint) keys. Counts are rebuilt from the keys after each batch.
+    batches. Kept between batches are the counts and, in a folder for each epoch, the greatest filing
+    dates seen up to it. A replayed epoch starts from those of the epoch before it.
     """
-    mark = VersionedTable(f"{state_path}/mark")
-    keys = VersionedTable(f"{state_path}/keys")
-    counts = VersionedTable(f"{state_path}/counts")
+    counts, marks = week_table(f"{state_path}/counts"), f"{state_path}/marks"
 
     def step(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        stored = mark.read(s)
-        before = Seen()
-        if stored is not None:
-            row = stored.first()
-            before = Seen(*(row.before if row.epoch == epoch else row.now))
+        known = s.read.parquet(marks).filter(F.col("epoch") < epoch) if files.exists(s, marks) else None
+        last = known.orderBy(F.desc("epoch")).select(*Seen._fields).first() if known is not None else None
+        before = Seen(*last) if last else Seen()
         rows = filed_rows(batch)
-        kept = weekly_pairs(keep_on_time(rows, before.carried(), late_days))
-        current = keys.read(s)
-        merged = kept if current is None else current.unionByName(kept).distinct()
-        keys.publish(s, merged)
-        mark.publish(s, s.createDataFrame([(epoch, before, before.after(rows))], SEEN_STATE))
-        counts.publish(s, keys.read(s).groupBy("week_start", "component").agg(F.count(F.lit(1)).alias("complaints")))
+        counts.merge(weekly_pairs(keep_on_time(rows, before.carried(), late_days)))
+        s.createDataFrame([before.after(rows)], SEEN_STATE).write.mode("overwrite").parquet(f"{marks}/epoch={epoch}")
 
     return _start(source, step, checkpoint)
 
@@ -225,14 +199,14 @@ def run_station_registry_stream(spark: SparkSession, tables_dir: str) -> DataFra
     out = _run(spark, "station-registry-stream")
     q = station_registry_stream(spark, table_stream(spark, tables_dir, "station_feed"), f"{out}/registry", f"{out}/_checkpoint")
     q.awaitTermination()
-    return StationRegistry(f"{out}/registry").read(spark)
+    return registry_table(f"{out}/registry").read(spark)
 
 
 def run_complaint_component_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "complaint-component-stream")
     q = complaint_component_stream(spark, table_stream(spark, tables_dir, "complaint_feed"), f"{out}/counts", f"{out}/_checkpoint")
     q.awaitTermination()
-    return VersionedTable(f"{out}/counts").read(spark)
+    return component_table(f"{out}/counts").read(spark)
 
 
 def run_responses_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,4 +225,4 @@ def run_windowed_complaint_counts(spark: SparkSession, tables_dir: str) -> DataF
     out = _run(spark, "windowed-complaints")
     q = windowed_complaint_counts_stream(spark, table_stream(spark, tables_dir, "complaint_feed"), f"{out}/state", f"{out}/_checkpoint")
     q.awaitTermination()
-    return VersionedTable(f"{out}/state/counts").read(spark)
+    return week_table(f"{out}/state/counts").read(spark)

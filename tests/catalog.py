@@ -38,6 +38,7 @@ QUERIES = {
     "connector_counts": stations.run_connector_counts,
     "connector_counts_by_network": stations.run_connector_counts_by_network,
     "station_registry_upsert": registry.run_station_registry_upsert,
+    "station_history": registry.run_station_history,
     "vehicle_latest_specs": registry.run_vehicle_latest_specs,
     "complaint_master_merge": registry.run_complaint_master_merge,
     "stations_per_network_state": station_reports.run_stations_per_network_state,

@@ -9,7 +9,7 @@ import pytest
 from kerbside.plans import jobs
 from kerbside.sinks import files
 from kerbside.sinks.csv import read_lines, write_single_csv
-from kerbside.sinks.tables import HistoryTable, VersionedTable
+from kerbside.sinks.tables import HistoryTable, KeyedTable
 from tests.conftest import tables
 
 COLS = ["day", "k", "n"]
@@ -73,14 +73,19 @@ def test_failed_append_raises_and_leaves_table(spark):
     assert [tuple(r) for r in t.read(spark).collect()] == [(day, "a", 1)]
 
 
-def test_versioned_table_reads_latest_complete_version(spark):
-    t = VersionedTable(folder() + "/v")
+def test_a_merge_rewrites_only_the_parts_it_touches(spark):
+    def files_of(table):
+        place = table.current.removeprefix("file://")
+        return {os.path.join(d, f) for d, _, names in os.walk(place) for f in names if f.endswith(".parquet")}
+
+    t = KeyedTable(folder() + "/k", ["k"], lambda rows: rows.groupBy("k").agg({"n": "max"}).toDF("k", "n"), parts=8)
     assert t.read(spark) is None
-    t.publish(spark, frame(spark, [("a", 1)]))
-    t.publish(spark, frame(spark, [("b", 2)]))
-    # A stopped update leaves only a staging folder, which readers never see.
-    os.makedirs(t.path.replace("file://", "") + "/_staging-stopped", exist_ok=True)
-    assert [tuple(r) for r in t.read(spark).collect()] == [("b", 2)]
+    assert t.merge(frame(spark, [])).count() == 0
+    t.merge(frame(spark, [(f"key {i}", i) for i in range(100)]))
+    before = files_of(t)
+    got = {tuple(r) for r in t.merge(frame(spark, [("key 5", 500), ("key 6", 1)])).collect()}
+    assert got == {(f"key {i}", 500 if i == 5 else i) for i in range(100)}
+    assert 6 <= len(before & files_of(t)) < len(before) == 8
 
 
 def test_single_csv_format_and_read_back(spark):
@@ -151,14 +156,14 @@ def test_publish_snapshot_routes_by_dataset_name(spark):
         [("M", "MK", "MD", "2021", "ENGINE", 3)],
         "manufacturer string, productMake string, productModel string, productYear string, components string, numComplaints bigint",
     )
-    jobs.publish_snapshot(spark, complaint_row, "df_trans_complaints", f"{out}/c", day)
+    jobs.publish_snapshot(spark, complaint_row, "complaints by component", f"{out}/c", day)
     got = jobs.complaint_history(f"{out}/c").read(spark).collect()
     assert [tuple(r) for r in got] == [("M", "MK", "MD", "2021", "ENGINE", 3, day)]
     station_row = spark.createDataFrame(
         [("ELEC", "US", "CO", "Denver", "J1772", 2)],
         "fuel_type_code string, country string, state string, city string, ev_connector_types string, numDifConnectors bigint",
     )
-    jobs.publish_snapshot(spark, station_row, "transf_alt_fuel_df", f"{out}/s", day)
+    jobs.publish_snapshot(spark, station_row, "connectors by city", f"{out}/s", day)
     got = jobs.connector_history(f"{out}/s").read(spark).collect()
     assert [tuple(r) for r in got] == [(day, "ELEC", "US", "CO", "Denver", "J1772", 2)]
 
@@ -195,3 +200,16 @@ def test_complaints_job_on_new_data_replaces_its_tables(spark, tmp_path):
     jobs.complaints_job(spark, source, out, as_of=day)
     assert spark.read.parquet(detail).count() == 2 * before > 0
     assert history.read(spark).count() == 2 * snapshot
+
+
+def test_a_job_that_returns_to_earlier_data_returns_to_its_tables(spark):
+    out, day = folder(), dt.date(2026, 12, 31)
+    feed = spark.read.parquet(f"{tables('sf0.001')}/complaint_feed.parquet")
+    half = feed.filter("odiNumber % 2 = 0")
+
+    def total(rows, run_id):
+        counts = jobs.complaints_job_on(rows, out, "VANTOR", "RIDGEBACK", day, run_id)
+        return counts.agg({"numComplaints": "sum"}).first()[0]
+
+    first, other = total(feed, "a"), total(half, "b")
+    assert total(feed, "a") == first != other

@@ -6,8 +6,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbside.plans.registry import StationRegistry
-from kerbside.sinks.tables import VersionedTable
+from kerbside.plans.registry import registry_table
 from kerbside.streaming import jobs as streams
 from tests.compare import norm, reference_rows
 from tests.conftest import tables
@@ -44,7 +43,7 @@ def test_registry_stream_in_many_batches_with_restart(spark):
     # Restart on the same checkpoint: nothing is lost or applied twice.
     q = streams.station_registry_stream(spark, reader(spark, folder, "station_feed"), f"{out}/registry", f"{out}/ck")
     q.awaitTermination()
-    same_rows(StationRegistry(f"{out}/registry").read(spark), "station_registry_upsert")
+    same_rows(registry_table(f"{out}/registry").read(spark), "station_registry_upsert")
 
 
 def test_component_stream_counts_each_complaint_once_across_batches(spark):
@@ -52,7 +51,7 @@ def test_component_stream_counts_each_complaint_once_across_batches(spark):
     out = "file://" + folder
     q = streams.complaint_component_stream(spark, reader(spark, folder, "complaint_feed"), f"{out}/counts", f"{out}/ck")
     q.awaitTermination()
-    same_rows(VersionedTable(f"{out}/counts").read(spark), "complaint_component_stream")
+    same_rows(streams.component_table(f"{out}/counts").read(spark), "complaint_component_stream")
 
 
 def test_quarantine_stream_writes_each_response_once(spark):
@@ -76,7 +75,7 @@ def test_windowed_counts_do_not_depend_on_batch_boundaries(spark):
     out = "file://" + folder
     q = streams.windowed_complaint_counts_stream(spark, reader(spark, folder, "complaint_feed"), f"{out}/state", f"{out}/ck")
     q.awaitTermination()
-    same_rows(VersionedTable(f"{out}/state/counts").read(spark), "windowed_complaint_counts")
+    same_rows(streams.week_table(f"{out}/state/counts").read(spark), "windowed_complaint_counts")
 
 
 def test_late_rows_are_dropped(spark):
@@ -114,6 +113,6 @@ def test_equal_landing_times_in_several_batches_give_the_one_batch_answer(spark)
     out = "file://" + folder
     q = streams.windowed_complaint_counts_stream(spark, reader(spark, folder, "complaint_feed"), f"{out}/state", f"{out}/ck")
     q.awaitTermination()
-    weeks = {r.week_start for r in VersionedTable(f"{out}/state/counts").read(spark).collect()}
+    weeks = {r.week_start for r in streams.week_table(f"{out}/state/counts").read(spark).collect()}
     # The row filed on 8 January landed together with that of 1 June and stays; that of 15 January landed later and goes.
     assert weeks == {dt.date(2024, 12, 30), dt.date(2025, 5, 26), dt.date(2025, 1, 6), dt.date(2025, 6, 2)}
