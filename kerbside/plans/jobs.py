@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.plans import complaints as complaint_plan
 from kerbside.plans import stations as station_plan
@@ -119,6 +120,35 @@ def complaints_job(spark: SparkSession, tables_dir: str, out_dir: str, make: str
     return complaints_job_on(read_table(spark, tables_dir, "complaint_feed"), out_dir, make, model, as_of or dt.date.today(), run_id, history)
 
 
+def same_day_rerun_job(stations: DataFrame, complaints: DataFrame, out_dir: str, cutoff: dt.datetime, as_of: dt.date | None = None,
+                       make: str = complaint_plan.MAKE, model: str = complaint_plan.MODEL) -> DataFrame:
+    """Both jobs twice on one day: on the rows landed before ``cutoff``, then on all of them.
+
+    One row per written table, with the rows it held after each run. The second run replaces
+    all that the first has written, also where it has nothing to write.
+    """
+    spark, day = stations.sparkSession, as_of or dt.date.today()
+    places = {
+        "stations_detail": f"stations-{day.isoformat()}/detail",
+        "stations_counts": f"stations-{day.isoformat()}/connector_counts.csv",
+        "complaints_detail": f"complaints-{make}-{model}-{day.isoformat()}/detail",
+        "complaints_counts": f"complaints-{make}-{model}-{day.isoformat()}/complaint_counts.csv",
+    }
+
+    def held(path: str) -> int:
+        if path.endswith(".csv"):
+            return spark.read.options(header=True, multiLine=True, escape='"').csv(path).count()
+        return spark.read.parquet(path).count()
+
+    first = F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")
+    counts = []
+    for run_id, landed in (("first", lambda rows, at: rows.filter(F.col(at) < first)), ("second", lambda rows, at: rows)):
+        stations_job_on(landed(stations, "fetched_at"), out_dir, day, run_id)
+        complaints_job_on(landed(complaints, "ingested_at"), out_dir, make, model, day, run_id)
+        counts.append([held(f"{out_dir}/{place}") for place in places.values()])
+    return spark.createDataFrame(list(zip(places, *counts, strict=True)), "output string, rows_first long, rows_now long")
+
+
 # Runners: each run writes under a new folder in the shared work folder and returns what it wrote.
 
 def run_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +198,8 @@ def run_republish_complaint_snapshot(spark: SparkSession, tables_dir: str) -> Da
     table.replace(spark, complaint_plan.run_complaint_counts(spark, tables_dir), dt.date.today())
     return table.read(spark)
 
+
+
+def run_same_day_rerun_job(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    feeds = station_plan.read_feed(spark, tables_dir), read_table(spark, tables_dir, "complaint_feed")
+    return same_day_rerun_job(*feeds, run_folder(spark, "same-day-rerun"), cutoff)

@@ -77,7 +77,9 @@ class HistoryTable:
         return df.select(*self.columns, F.lit(batch_id).alias("batch_id"))
 
     def _stored(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(self.path) if files.exists(spark, self.path) else None
+        # Writing an empty snapshot makes the folder but no partition in it.
+        dated = any(name.startswith(f"{self.date_col}=") for name in files.list_names(spark, self.path))
+        return spark.read.parquet(self.path) if dated else None
 
     def append(self, spark: SparkSession, df: DataFrame, day: dt.date, batch_id: str | None = None) -> None:
         """Add a snapshot for ``day``; one whose ``batch_id`` is already there is not added again."""

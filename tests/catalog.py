@@ -9,6 +9,7 @@ from kerbside.plans import (
     learning,
     recalls,
     registry,
+    response_jobs,
     similarity,
     station_history,
     station_reports,
@@ -75,6 +76,9 @@ QUERIES = {
     "landing_copy_report": landing.run_landing_copy_report,
     "stations_job": jobs.run_stations_job,
     "complaints_job": jobs.run_complaints_job,
+    "stations_job_from_responses": response_jobs.run_stations_job_from_responses,
+    "complaints_job_per_request": response_jobs.run_complaints_job_per_request,
+    "same_day_rerun_job": jobs.run_same_day_rerun_job,
     "csv_export_complaint_counts": jobs.run_csv_export_complaint_counts,
     "csv_export_connector_counts": jobs.run_csv_export_connector_counts,
     "publish_connector_snapshot": jobs.run_publish_connector_snapshot,
@@ -85,6 +89,7 @@ QUERIES = {
     "connector_month_over_month": station_history.run_connector_month_over_month,
     "connector_trend_by_snapshot": station_history.run_connector_trend_by_snapshot,
     "request_table": requests.run_request_table,
+    "fetch_with_retries": requests.run_fetch_with_retries,
     "fetch_api_responses": requests.run_fetch_api_responses,
     "crash_from_summary": learning.run_crash_from_summary,
     "component_from_summary": learning.run_component_from_summary,

@@ -1,9 +1,11 @@
 """Request building, fetching through a transport, JSON and XML parsing."""
 
+import datetime as dt
 import urllib.parse
 
 import pytest
 
+from kerbside.sinks import files
 from kerbside.sources import requests as rq
 from kerbside.sources.responses import _kind, json_envelope_scan_stations, response_validation, vehicle_records
 from kerbside.sources.xml import vehicle_xml_scan
@@ -72,6 +74,39 @@ def test_replayed_fetch_relands_the_recorded_bodies(spark):
     assert answered == responded
 
 
+def test_requests_are_tried_again_after_errors(spark):
+    class Fake:
+        """Made up: request 1 answers at the third try, 2 never, 3 is not found, 4 at once."""
+
+        def __call__(self, row):
+            if row["request_id"] == 2:
+                return None, None, None, "no route"
+            good = {1: 3, 3: 99, 4: 1}[row["request_id"]] <= row["attempt"]
+            return (200 if good else 503 if row["request_id"] == 1 else 404), "t", "x" * 50, None
+
+    asked = spark.createDataFrame([(i, "complaints", "u", None) for i in range(1, 5)], "request_id long, dataset string, url string, accept string")
+    landed = {r.request_id: (r.status_code, r.attempts) for r in rq.fetch_responses(asked, Fake(), partitions=2, tries=3).collect()}
+    assert landed == {1: (200, 3), 2: (None, 3), 3: (404, 3), 4: (200, 1)}
+
+
+def test_nothing_lands_if_a_request_fails_for_good(spark, tmp_path):
+    reqs = rows.table(spark, "fetch_requests", [{"request_id": i, "dataset": "vehicle", "vehicle_id": i} for i in (1, 2, 3)])
+    answers = rows.table(spark, "api_responses", [
+        {"response_id": 10 * i + k, "request_id": i, "status_code": code, "body": f"made-up body {k}",
+         "fetched_at": dt.datetime(2026, 1, 1 + k)}
+        for i, codes in ((1, [503, 200, 200]), (2, [429, 500])) for k, code in enumerate(codes) for _ in range(2)
+    ])
+    path = f"file://{tmp_path}/landed"
+    with pytest.raises(rq.FetchFailed, match="1 requests"):
+        rq.fetch_with_retries(reqs, answers, path, fail_on_error=True)
+    assert not files.exists(spark, path)
+    got = {tuple(r) for r in rq.fetch_with_retries(reqs, answers, path).collect()}
+    assert got == {(1, 2, 11, 200, False), (2, 2, 21, 500, True)}
+    assert {(r.request_id, r.body) for r in spark.read.parquet(path).collect()} == {(1, "made-up body 1"), (2, "made-up body 1")}
+    rq.fetch_with_retries(reqs, answers.filter("request_id = 1"), f"{path}-2", fail_on_error=True)
+    assert spark.read.parquet(f"{path}-2").count() == 1
+
+
 @pytest.mark.parametrize("body,kind", [
     (' {"a": 1} ', "object"), ('{"a": 1} x', None), ('{"a": 1}{"b": 2}', None), ("[1]", "array"),
     ("3", "scalar"), ("NaN", None), ('{"a": [1', None), ("<vehicle/>", None),
