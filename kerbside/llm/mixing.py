@@ -137,15 +137,17 @@ def draw_documents(
 
     Each is returned once, so a combination with too few tokens falls short of its target. With
     ``repeat`` the returned tokens meet the targets: rows come ``chance * weight`` times on
-    average, those of such combinations more than once. The fraction is drawn by id and ``seed``.
+    average, those of such combinations more than once. The fraction is drawn by id and ``seed``,
+    so rows with one id are drawn alike. Rows with a null id are left out; null texts count as
+    empty. Columns may have any names.
     """
     mix = mix_documents(docs, share, seed=seed, id_col=id_col, **options)
     times = F.col("chance") * F.col("weight")
     more = unit(F.xxhash64(F.lit(seed), id_col)) < times - F.floor(times)
     copies = F.floor(times) + more.cast("long") if repeat else F.col("drawn").cast("long")
-    drawn = mix.groupBy(F.col(id_col).alias("drawn_id")).agg(F.max(copies).alias("drawn_copies")).filter("drawn_copies > 0")
-    rows = docs.join(stored(drawn, "drawn-documents"), F.col(id_col) == F.col("drawn_id"))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), "drawn_copies"))).select(docs.columns)
+    drawn = stored(mix.groupBy(F.col(id_col).alias("id")).agg(F.max(copies).alias("copies")).filter("copies > 0"), "drawn-documents")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(drawn, "id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -217,7 +217,9 @@ def pack_documents(
         for doc, start, tokens, ids in zip(*(group[c].to_pylist() for c in ("id", "start", "doc_tokens", "ids")), strict=True):
             placed += packer.add(Piece(doc, tokens, start, np.frombuffer(ids, "<u4")))
         placed += packer.finish(SHORTEST)
-        last, offset = packer.lengths[-1], 0
+        # What is left is shorter than the longest window, and goes into the shortest that holds it.
+        left = sum(len(piece.ids) for piece in packer.rest())
+        last, offset = min(size for size in packer.lengths if size >= left), 0
         for piece in packer.rest():
             placed.append((piece, last, packer.windows[last], offset))
             offset += len(piece.ids)

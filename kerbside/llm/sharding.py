@@ -70,12 +70,12 @@ def split_points(rows: DataFrame, nodes: dict[int, int], dims: list[str], spread
     return spark.createDataFrame([tuple(s.values()) for s in split.values()], schema)
 
 
-def with_bins(rows: DataFrame, cuts: DataFrame, dims: list[str]) -> DataFrame:
+def with_bins(rows: DataFrame, cuts: DataFrame, dims: list[str], how: str = "inner") -> DataFrame:
     """Adds the three histogram bins of each row. ``cuts`` has a row for each node, at most one for
     each shard, and is broadcast."""
     place = F.coalesce(*(F.when(F.col("dim") == d, F.col(d)) for d in dims))
     bins = [(place - F.col("low")) / F.col("width"), unit(F.col("text_hash")), unit(F.xxhash64("id"))]
-    return rows.join(F.broadcast(cuts), "node").withColumns(
+    return rows.join(F.broadcast(cuts), "node", how).withColumns(
         {f"bin{k}": F.least(F.floor(x * BINS), F.lit(BINS - 1)).cast("int") for k, x in enumerate(bins)}
     )
 
@@ -99,8 +99,8 @@ def shard_by_bytes(
 
     ``size`` is the UTF-8 bytes of the text (none if null) plus 16; shards get nearly the same
     sum of it. ``slot`` numbers the rows of a shard from 0. ``dimensions`` are columns over
-    ``text``, as numbers without nulls. Repeated rows are placed like any others. With fewer
-    documents than shards some shards stay empty.
+    ``text``, as numbers without nulls. Repeated rows are placed like any others, and other columns
+    of ``docs`` are not read. With fewer documents than shards some shards stay empty.
     """
     text, dimensions = F.coalesce("text", F.lit("")), dimensions or text_dimensions()
     dims = list(dimensions)
@@ -120,8 +120,9 @@ def shard_by_bytes(
         cuts = split_points(inner, open_nodes, dims, spread)
         halves = F.create_map(*(F.lit(x) for n, k in open_nodes.items() for x in (n, n + k // 2)))
         place, cut = F.struct("bin0", "bin1", "bin2"), F.struct("cut0", "cut1", "cut2")
-        moved = with_bins(inner, cuts, dims).withColumn("node", F.when(place < cut, F.col("node")).otherwise(halves[F.col("node")]))
-        rows = checkpointed(moved.select(rows.columns).unionByName(rows.filter(~F.col("node").isin(*open_nodes))))
+        stays = F.col("dim").isNull() | (place < cut)
+        moved = with_bins(rows, cuts, dims, "left").withColumn("node", F.when(stays, F.col("node")).otherwise(F.try_element_at(halves, "node")))
+        rows = checkpointed(moved.select(rows.columns))
         nodes = {m: j for n, k in nodes.items() for m, j in ([(n, k // 2), (n + k // 2, k - k // 2)] if k > 1 else [(n, k)])}
     placed = number_rows(rows.withColumnRenamed("node", "shard"), "shard", "id")
     return placed.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")

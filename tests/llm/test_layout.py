@@ -51,6 +51,14 @@ def test_small_groups_of_equal_texts_stay_together(spark):
     assert (got.groupby(got["doc_id"] // 4)["shard"].nunique() > 1).sum() <= 7
 
 
+def test_partitions_dont_grow_with_the_number_of_shards(spark, monkeypatch):
+    counts, whole = [], sharding.checkpointed
+    monkeypatch.setattr(sharding, "checkpointed", lambda rows: counts.append((out := whole(rows)).rdd.getNumPartitions()) or out)
+    docs = spark.range(300, numPartitions=3).selectExpr("id as doc_id", "repeat('ab ', cast(id as int)) as text")
+    assert sharding.shard_by_bytes(docs, 40).select("shard").distinct().count() == 40
+    assert len(counts) > 5 and max(counts) <= 3
+
+
 def test_more_shards_than_documents_and_none(spark):
     few = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert sharding.shard_by_bytes(few, 5).count() == 2
@@ -86,6 +94,13 @@ def test_drawn_documents_keep_their_columns(docs):
     assert mixing.draw_documents(docs.limit(0), 0.5).count() == 0
 
 
+def test_documents_with_any_column_names_are_drawn(docs):
+    odd = docs.dropDuplicates(["doc_id"]).selectExpr("*", "1 as col", "2 as drawn_id", "3 as drawn_copies", "5 as `copies`", "6 as `a.b`", "7 as row")
+    drawn = mixing.draw_documents(odd, 0.9, repeat=True)
+    assert drawn.columns == odd.columns
+    assert {tuple(r)[10:] for r in drawn.collect()} == {(1, 2, 3, 5, 6, 7)}
+
+
 def test_drawn_tokens_meet_targets_beyond_what_a_source_holds(spark):
     data = [(i, "some words of text", "rare" if i % 10 == 0 else "usual", "aa") for i in range(20_000)]
     drawn = corpus_pipeline.source_mix(spark, spark.createDataFrame(data, COLUMNS), "").toPandas()
@@ -126,6 +141,12 @@ def test_odd_words_are_tokenized_as_in_whole_texts():
         assert list(ids[a:b]) == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END], text
 
 
+def test_what_is_left_gets_a_window_that_holds_it(spark):
+    docs = spark.createDataFrame([(1, "a " * 3000)], "doc_id long, text string")
+    rows = packing.pack_documents(docs, packing.word_tokenizer()).collect()
+    assert [(r["length"], r["context"], r["offset"]) for r in rows] == [(3001, 4096, 0)]
+
+
 def test_packing_nothing(docs):
     assert packing.pack_documents(docs.limit(0), packing.word_tokenizer()).count() == 0
 
