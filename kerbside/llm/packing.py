@@ -39,6 +39,8 @@ CHOICE = 32
 REMAINDERS = 256
 MOST_WORDS = 1_000_000
 CLOSING = ".,!?;:"
+# Text that a task turns into tokens at a time; each byte takes some twenty in the process.
+PART_BYTES = 4 << 20
 
 
 class WordTokens:
@@ -61,7 +63,11 @@ class WordTokens:
     def places(self, words: list[str]) -> np.ndarray:
         new = list(dict.fromkeys(w for w in words if w not in self.place))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            # In parts: the tokenizer returns far more for each word than its ids.
+            found = [
+                e.ids for k in range(0, len(new), 4096)
+                for e in self.tokenizer.encode_batch_fast(new[k:k + 4096], add_special_tokens=False)
+            ]
             ends = self.cuts[-1] + np.cumsum([len(x) for x in found])
             self.place.update(zip(new, itertools.count(len(self.cuts) - 1)))
             self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
@@ -77,12 +83,17 @@ class WordTokens:
         known = pc.if_else(pc.string_is_ascii(known), pc.ascii_lower(known), known)
         apart = pc.match_substring_regex(known, f"[0-9A-Za-z][{CLOSING}]+$")
         cores = pc.if_else(apart, pc.utf8_rtrim(known, CLOSING), known)
-        tails = [w[len(c):] for w, c in zip(known.to_pylist(), cores.to_pylist(), strict=True)]
-        parts = np.stack([self.places(cores.to_pylist()), self.places(tails)], axis=1)[words.code].ravel()
+        cores = cores.to_pylist()
+        tails = [w[len(c):] for w, c in zip(known.to_pylist(), cores, strict=True)]
+        parts = np.stack([self.places(cores), self.places(tails)], axis=1)[words.code].ravel()
+        del known, cores, tails
         length = np.diff(self.cuts)[parts]
         at = np.cumsum(length)
         total = int(at[-1]) if len(at) else 0
-        flat = self.ids[np.repeat(self.cuts[parts] - at + length, length) + np.arange(total)]
+        # One number for each token of the part, so these are kept short and added in place.
+        place = np.repeat((self.cuts[parts] - at + length).astype(np.int32), length)
+        place += np.arange(total, dtype=np.int32)
+        flat = self.ids[place]
         ends = np.cumsum(np.bincount(words.row, length.reshape(-1, 2).sum(1), len(texts)).astype(np.int64))
         return np.insert(flat, ends, END), np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
 
@@ -226,7 +237,7 @@ def pack_documents(
         return pa.Table.from_batches([piece_rows(placed, [], task, schema)])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    first = checkpointed(map_parts(rows, pack, ddl))
+    first = checkpointed(map_parts(rows, pack, ddl, PART_BYTES))
     group = F.floor(F.col("task") / REMAINDERS)
     rest = first.filter("context is null").groupBy(group).applyInArrow(pack_rest, ddl)
     pieces = checkpointed(first.filter("context is not null").unionByName(rest).drop("ids"))

@@ -65,10 +65,16 @@ def map_texts(
 
 
 def map_parts(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
-    """Applies ``work`` to all parts of a task's (id, text) rows in turn."""
-    return rows.mapInArrow(lambda batches: work(part for batch in batches for part in slices(batch)), schema)
+    """Applies ``work`` to all parts of a task's (id, text) rows in turn, ``size`` bytes of text each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(part for batch in batches for part in slices(batch, size=size))
+        # The worker lives on for other tasks; what this one no longer needs goes back to the machine.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def change_rows(
