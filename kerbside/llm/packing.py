@@ -222,6 +222,8 @@ def pack_documents(
             yield piece_rows(placed, [], task, schema)
         yield piece_rows(packer.finish(window), [], task, schema)
         yield piece_rows([], packer.rest(), task, schema)
+        # The worker lives on, and other tasks need the memory of the words.
+        word_tokens(shared.value).forget()
 
     def pack_rest(group: pa.Table) -> pa.Table:
         packer, placed, task = Packer(window), [], -1 - group["task"][0].as_py() // REMAINDERS
