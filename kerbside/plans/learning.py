@@ -65,7 +65,7 @@ def crash_from_summary(feed: DataFrame) -> DataFrame:
 
     The narratives and their features are stored once, because every step of the fit reads them.
     """
-    recs = earliest_complaints(feed, ["summary", "crash"]).filter(F.col("summary").isNotNull())
+    recs = earliest_complaints(feed, ["summary", "crash"]).fillna("", ["summary"])
     recs = checkpointed(recs.withColumn("label", F.col("crash").cast("double")))
     train = recs.filter(~held_out("odiNumber"))
     features = Pipeline(stages=text_features()).fit(train)
@@ -78,7 +78,7 @@ def crash_from_summary(feed: DataFrame) -> DataFrame:
 def component_labels(feed: DataFrame) -> DataFrame:
     """Per complaint number: summary and component set of its earliest landing with components."""
     rows = feed.filter(F.col("components").isNotNull())
-    recs = earliest_complaints(rows, ["summary", "components"])
+    recs = earliest_complaints(rows, ["summary", "components"]).fillna("", ["summary"])
     pieces = listed_components(recs.select("odiNumber", "components"))
     labels = pieces.groupBy("odiNumber").agg(F.array_sort(F.collect_set("component")).alias("labels"))
     return recs.select("odiNumber", "summary").join(labels, "odiNumber", "left").withColumn(

@@ -53,8 +53,8 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 def write_single_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> str:
     """Write ``df`` as one CSV file at ``path`` (rows in ``order``), replacing an earlier file.
 
-    The sort runs in parallel (range partitions); ``coalesce(1)`` then streams the sorted
-    partitions in order into the single output file, staged next to the target and renamed.
+    One task sorts and writes all rows, since one file is asked for; this suits aggregates. The file
+    is staged next to the target and renamed.
     """
     spark = df.sparkSession
     parent = path.rstrip("/").rsplit("/", 1)[0]

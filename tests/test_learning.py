@@ -1,5 +1,6 @@
 """Learned queries reach their quality bars on held-out records."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.plans import learning
@@ -68,3 +69,11 @@ def test_geo_clusters_assign_every_located_station(spark):
     located = feed.filter("latitude IS NOT NULL AND longitude IS NOT NULL").select("id").distinct().count()
     assert out.count() == located
     assert out.agg(F.max("km_to_center")).first()[0] < 3000
+
+
+@pytest.mark.parametrize("learn", [learning.component_from_summary, learning.crash_from_summary])
+def test_complaints_without_a_narrative_are_scored_too(spark, learn):
+    feed = spark.read.parquet(f"{tables('sf0.001')}/complaint_feed.parquet")
+    silent = feed.withColumn("summary", F.expr("if(odiNumber % 3 = 0, null, summary)"))
+    asked = silent.filter("odiNumber % 5 = 0" + (" and components is not null" if learn is learning.component_from_summary else ""))
+    assert learn(silent).count() == asked.select("odiNumber").distinct().count()
