@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from kerbside.session import run_folder
 from kerbside.tables import table_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Lets Spark remove the shuffle files of a query as soon as it has ended.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,12 +65,12 @@ def map_texts(
 
 
 def map_parts(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str, size: int = SLICE_BYTES
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Applies ``work`` to all parts of a task's (id, text) rows in turn, ``size`` bytes of text each."""
+    """Applies ``work`` to all parts of a task's (id, text) rows in turn."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(part for batch in batches for part in slices(batch, size=size))
+        yield from work(part for batch in batches for part in slices(batch))
         # The worker lives on for other tasks; what this one no longer needs goes back to the machine.
         pa.default_memory_pool().release_unused()
 
