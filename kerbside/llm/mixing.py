@@ -8,15 +8,16 @@ its projections on fixed random directions, which texts of like vocabulary share
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from kerbside.llm.texts import map_parts, per_row, read_corpus, split_words, stored, unit
+from kerbside.llm.texts import map_parts, per_row, read_corpus, slices, split_words, unit
 from kerbside.session import checkpointed
 
 TOPIC_BITS = 3
@@ -85,26 +86,24 @@ def draw_chances(tokens: np.ndarray, weight: np.ndarray, share: float) -> np.nda
         sure |= more
 
 
-def mix_documents(
-    docs: DataFrame, share: float = 0.7, targets: Mapping[str, Mapping] | None = None, seed: int = 11,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
-) -> DataFrame:
-    """One row per row of ``docs``: id, source, lang, ``topic``, ``n_tokens``, ``chance``,
-    ``weight`` and ``drawn``.
+@F.arrow_udf(LongType())
+def topic_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The topic of every text. Only the texts go to Python; Spark keeps the other columns of a row."""
+    for batch in texts:
+        parts = slices(pa.RecordBatch.from_arrays([batch], ["text"]), 0)
+        yield pa.array(np.concatenate([topic_numbers(part.column(0))[1] for part in parts] or [np.zeros(0, np.int64)]))
+        pa.default_memory_pool().release_unused()
 
-    ``targets`` gives shares of tokens (words) for the values of ``source``, ``lang`` and
-    ``topic``; by default they lie between the shares as they are and equal ones. About ``share``
-    of all tokens is drawn. Drawn documents count with ``weight``, which is above 1 where a
-    combination has too few tokens for its target, so that the weighted tokens meet the targets.
-    The draw depends on id and ``seed`` alone. Null sources and languages count as the empty
-    string; texts without words are drawn with the chance of their combination.
 
-    Only the token sums of the combinations reach Spark's driver.
-    """
+def margin(name: str) -> Column:
+    """A source or language as text, null as the empty string."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def described(docs: DataFrame, id_col: str, text_col: str, source_col: str, lang_col: str) -> DataFrame:
+    """Id, source, language, topic and number of words of every row."""
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-        F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), margin(source_col).alias("source"), margin(lang_col).alias("lang")
     )
 
     def describe(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -114,40 +113,70 @@ def mix_documents(
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, source string, lang string, topic long, n_tokens long"
-    rows = checkpointed(map_parts(rows, lambda parts: map(describe, parts), schema))
+    return map_parts(rows, lambda parts: map(describe, parts), schema)
+
+
+def planned_chances(rows: DataFrame, share: float, targets: Mapping[str, Mapping] | None) -> DataFrame:
+    """Chance and weight of every combination of source, language and topic in ``rows``. Only the token
+    sums of the combinations reach Spark's driver."""
     cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).toPandas()
     weight, tokens = rake(cells, targets or even_out(cells)), cells["tokens"].to_numpy()
     chance = draw_chances(tokens, weight, share)
     scale = share * tokens.sum() / max((weight * tokens).sum(), 1e-300)
     cells["chance"], cells["weight"] = chance, np.divide(weight * scale, chance, out=np.zeros(len(cells)), where=chance > 0)
-    known = docs.sparkSession.createDataFrame(
+    return rows.sparkSession.createDataFrame(
         list(cells.drop(columns="tokens").itertuples(index=False, name=None)),
         "source string, lang string, topic long, chance double, weight double",
     )
-    return rows.join(known, list(MARGINS)).select(
+
+
+def mix_documents(
+    docs: DataFrame, share: float = 0.7, targets: Mapping[str, Mapping] | None = None, seed: int = 11,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
+) -> DataFrame:
+    """One row per row of ``docs``: id, source, lang, ``topic``, ``n_tokens``, ``chance``,
+    ``weight`` and ``drawn``.
+
+    ``targets`` gives shares of tokens (words) for the values of ``source``, ``lang`` and
+    ``topic``; by default they lie between the shares as they are and equal ones. About ``share``
+    of all tokens is drawn. Drawn documents count with ``weight``, which is above 1 where a
+    combination has too few tokens for its target, so that the weighted tokens meet the targets.
+    The draw depends on id and ``seed`` alone. Null sources and languages count as the empty
+    string; texts without words are drawn with the chance of their combination. Other columns of
+    ``docs`` are not read; an empty table gives no rows.
+    """
+    rows = checkpointed(described(docs, id_col, text_col, source_col, lang_col))
+    return rows.join(planned_chances(rows, share, targets), list(MARGINS)).select(
         F.col("id").alias(id_col), *MARGINS, "n_tokens", "chance", "weight",
         (unit(F.xxhash64(F.lit(seed), "id")) < F.col("chance")).alias("drawn"),
     )
 
 
 def draw_documents(
-    docs: DataFrame, share: float = 0.7, seed: int = 11, id_col: str = "doc_id", repeat: bool = False, **options
+    docs: DataFrame, share: float = 0.7, targets: Mapping[str, Mapping] | None = None, seed: int = 11, repeat: bool = False,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
 ) -> DataFrame:
     """The rows of ``docs`` drawn by ``mix_documents``, with all their columns.
 
     Each is returned once, so a combination with too few tokens falls short of its target. With
     ``repeat`` the returned tokens meet the targets: rows come ``chance * weight`` times on
     average, those of such combinations more than once. The fraction is drawn by id and ``seed``,
-    so rows with one id are drawn alike. Rows with a null id are left out; null texts count as
-    empty. Columns may have any names.
+    so copies of a row are drawn alike, and so are rows of a combination without an id; null texts
+    count as empty. Columns may have any names.
+
+    Documents stay in their partitions: each needs only the chance of its combination, so what
+    moves is the small table of combinations. Topics are found twice for that, once to count tokens.
     """
-    mix = mix_documents(docs, share, seed=seed, id_col=id_col, **options)
+    chances = planned_chances(described(docs, id_col, text_col, source_col, lang_col), share, targets)
+    rows = docs.select(
+        F.struct("*").alias("row"), unit(F.xxhash64(F.lit(seed), F.col(id_col))).alias("place"),
+        margin(source_col).alias("source"), margin(lang_col).alias("lang"), topic_of(text_col).alias("topic"),
+    )
     times = F.col("chance") * F.col("weight")
-    more = unit(F.xxhash64(F.lit(seed), id_col)) < times - F.floor(times)
-    copies = F.floor(times) + more.cast("long") if repeat else F.col("drawn").cast("long")
-    drawn = stored(mix.groupBy(F.col(id_col).alias("id")).agg(F.max(copies).alias("copies")).filter("copies > 0"), "drawn-documents")
-    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(drawn, "id")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = F.floor(times) + (F.col("place") < times - F.floor(times)).cast("long")
+    copies = copies if repeat else (F.col("place") < F.col("chance")).cast("long")
+    drawn = rows.join(chances, list(MARGINS)).select("row", copies.alias("copies")).filter("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
