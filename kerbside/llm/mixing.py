@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from kerbside.llm.texts import map_parts, per_row, read_corpus, slices, split_words, unit
+from kerbside.llm.texts import map_parts, per_row, read_corpus, release_memory, slices, split_words, unit
 from kerbside.session import checkpointed
 
 TOPIC_BITS = 3
 MARGINS = ("source", "lang", "topic")
+CHANCES = pa.schema({"source": pa.string(), "lang": pa.string(), "topic": pa.int64(), "chance": pa.float64(), "weight": pa.float64()})
 
 
 def topic_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +93,7 @@ def topic_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
         parts = slices(pa.RecordBatch.from_arrays([batch], ["text"]), 0)
         yield pa.array(np.concatenate([topic_numbers(part.column(0))[1] for part in parts] or [np.zeros(0, np.int64)]))
-        pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def margin(name: str) -> Column:
@@ -124,10 +125,8 @@ def planned_chances(rows: DataFrame, share: float, targets: Mapping[str, Mapping
     chance = draw_chances(tokens, weight, share)
     scale = share * tokens.sum() / max((weight * tokens).sum(), 1e-300)
     cells["chance"], cells["weight"] = chance, np.divide(weight * scale, chance, out=np.zeros(len(cells)), where=chance > 0)
-    return rows.sparkSession.createDataFrame(
-        list(cells.drop(columns="tokens").itertuples(index=False, name=None)),
-        "source string, lang string, topic long, chance double, weight double",
-    )
+    # As an Arrow table its size is known to Spark, which then sends it to the rows instead of moving those.
+    return rows.sparkSession.createDataFrame(pa.Table.from_pandas(cells.drop(columns="tokens"), CHANCES, preserve_index=False))
 
 
 def mix_documents(
@@ -168,9 +167,11 @@ def draw_documents(
     moves is the small table of combinations. Topics are found twice for that, once to count tokens.
     """
     chances = planned_chances(described(docs, id_col, text_col, source_col, lang_col), share, targets)
+    # Marked so that Spark keeps the topics where they are, instead of finding them once more to filter by them.
+    topic = topic_of.asNondeterministic()(text_col)
     rows = docs.select(
         F.struct("*").alias("row"), unit(F.xxhash64(F.lit(seed), F.col(id_col))).alias("place"),
-        margin(source_col).alias("source"), margin(lang_col).alias("lang"), topic_of(text_col).alias("topic"),
+        margin(source_col).alias("source"), margin(lang_col).alias("lang"), topic.alias("topic"),
     )
     times = F.col("chance") * F.col("weight")
     copies = F.floor(times) + (F.col("place") < times - F.floor(times)).cast("long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -56,6 +57,15 @@ def slices(batch: pa.RecordBatch, text: int = 1, size: int = SLICE_BYTES) -> Ite
         yield batch.slice(a, b - a)
 
 
+def release_memory() -> None:
+    """Gives free memory back to the machine. A Python worker lives on after its task, and would keep it
+    from Spark's other processes."""
+    pa.default_memory_pool().release_unused()
+    # The C library of some systems has no such call, and needs none.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]
 ) -> DataFrame:
@@ -71,8 +81,7 @@ def map_parts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(part for batch in batches for part in slices(batch))
-        # The worker lives on for other tasks; what this one no longer needs goes back to the machine.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -84,9 +93,14 @@ def change_rows(
     declares columns that ``work`` adds at the end."""
     place = docs.columns.index(text_col)
     schema = docs.schema if not extra else StructType([*docs.schema, *StructType.fromDDL(extra)])
-    return docs.mapInArrow(
-        lambda batches: (work(part, part.column(place)) for batch in batches for part in slices(batch, place)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, place):
+                yield work(part, part.column(place))
+        release_memory()
+
+    return docs.mapInArrow(run, schema)
 
 
 class Words(NamedTuple):
