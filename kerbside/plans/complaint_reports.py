@@ -35,6 +35,28 @@ def listed_components(df: DataFrame) -> DataFrame:
     return component_pieces(df, col="components", out="component", keep_empty=False)
 
 
+def component_signal_ratio(feed: DataFrame) -> DataFrame:
+    """How much more often complaints about a model name a component than those about all others.
+
+    A complaint counts once for each model among its products. ``ratio`` compares the two shares and
+    ``ratio_low`` is the lower end of its 95 % interval: well above 1, it points to a defect, without
+    any need for fleet sizes. Both are null if no other model has the component.
+    """
+    model = ["productMake", "productModel"]
+    sizes = vehicle_products(feed, ["odiNumber"]).select("odiNumber", *model).distinct().groupBy(*model).agg(F.count("odiNumber").alias("n"))
+    named = model_components(feed).groupBy(*model, "component").agg(F.count("odiNumber").alias("a"))
+    totals = named.groupBy("component").agg(F.sum("a").alias("all"))
+    c, m = F.col("all") - F.col("a"), sizes.agg(F.sum("n")).scalar() - F.col("n")
+    rows = named.join(sizes, model).join(totals, "component").withColumns({"c": c, "m": m})
+    spread = F.sqrt(1 / F.col("a") - 1 / F.col("n") + 1 / F.col("c") - 1 / F.col("m"))
+    ratio = F.col("a") / F.col("n") / (F.col("c") / F.col("m"))
+    return rows.select(
+        F.col("productMake").alias("make"), F.col("productModel").alias("model"), "component", F.col("a").alias("complaints"),
+        F.col("n").alias("model_complaints"), F.col("c").alias("other_complaints"),
+        F.when(F.col("c") > 0, ratio).alias("ratio"), F.when(F.col("c") > 0, ratio * F.exp(-1.96 * spread)).alias("ratio_low"),
+    )
+
+
 def complaint_severity_by_model(master: DataFrame) -> DataFrame:
     """Per make and model: distinct complaints and their crash, fire, injury and death totals."""
     rows = master_products(master).select(
@@ -221,3 +243,7 @@ def run_complaint_spike_detection(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_complaints_per_vehicle_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complaints_per_vehicle_spec(_feed(spark, tables_dir), read_table(spark, tables_dir, "vehicle_specs"))
+
+
+def run_component_signal_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return component_signal_ratio(read_table(spark, tables_dir, "complaint_feed"))

@@ -76,6 +76,30 @@ def station_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def station_monthly_changes(feed: DataFrame) -> DataFrame:
+    """What each month's landings changed in the station registry: stations ``added``, and those
+    ``changed`` with the names of the columns that differ.
+
+    A station's record can only change in a month that landed rows of it, so its best row of each such
+    month is all that is kept. The record at a month's end is the best of these up to then. The first
+    month has nothing to be compared with. Landing details and ``updated_at`` are no changes.
+    """
+    values = sorted(c for c in feed.columns if c not in {"id", "updated_at", *STATION_LANDING})
+    month = F.trunc("fetched_at", "month")
+    row = F.struct(utc_instant("updated_at").alias("_utc"), *ORDER, F.struct(*[F.col(_q(c)) for c in values]).alias("record"))
+    best = feed.groupBy("id", month.alias("month")).agg(F.max(row).alias("row"))
+    line = Window.partitionBy("id").orderBy("month")
+    best = best.withColumn("now", F.max("row").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    best = best.withColumn("before", F.lag("now").over(line))
+    changed = [F.when(~F.col(f"now.record.{_q(c)}").eqNullSafe(F.col(f"before.record.{_q(c)}")), F.lit(c)) for c in values]
+    added = F.col("before").isNull()
+    rows = best.filter(F.col("month") > feed.agg(F.min(month)).scalar()).select(
+        "month", "id", F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(added, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*changed))).alias("changed_columns"),
+    )
+    return rows.filter((F.col("change") == "added") | (F.size("changed_columns") > 0))
+
+
 # Stored tables, kept current by merging landed rows.
 
 def registry_table(path: str) -> KeyedTable:
@@ -182,3 +206,7 @@ def run_vehicle_latest_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_complaint_master_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complaint_table(run_folder(spark, "complaint-master")).merge(read_table(spark, tables_dir, "complaint_feed"))
+
+
+def run_station_monthly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_monthly_changes(read_table(spark, tables_dir, "station_feed"))

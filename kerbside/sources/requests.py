@@ -47,6 +47,14 @@ def percent_encode(c: Column) -> Column:
     return F.replace(enc, F.lit("%7E"), F.lit("~"))
 
 
+def complaints_url(base: str) -> Column:
+    """The URL that asks for the complaints about a vehicle (``make``, ``model``, ``model_year``)."""
+    return F.concat(
+        F.lit(base + "?make="), percent_encode(F.col("make")),
+        F.lit("&model="), percent_encode(F.col("model")), F.lit("&modelYear="), percent_encode(F.col("model_year")),
+    )
+
+
 def request_table(requests: DataFrame, urls: dict[str, str] | None = None) -> DataFrame:
     """URL and accept header of every logged request; values keep their case, null is empty."""
     urls = {**SERVICE_URLS, **(urls or {})}
@@ -54,10 +62,7 @@ def request_table(requests: DataFrame, urls: dict[str, str] | None = None) -> Da
         F.lit(urls["stations"] + "?access="), percent_encode(F.col("access")),
         F.lit("&fuel_type="), percent_encode(F.col("fuel_type")), F.lit("&state="), percent_encode(F.col("state")),
     )
-    complaints = F.concat(
-        F.lit(urls["complaints"] + "?make="), percent_encode(F.col("make")),
-        F.lit("&model="), percent_encode(F.col("model")), F.lit("&modelYear="), percent_encode(F.col("model_year")),
-    )
+    complaints = complaints_url(urls["complaints"])
     vehicle = F.concat(F.lit(urls["vehicle"] + "/"), F.coalesce(F.col("vehicle_id").cast("string"), F.lit("")))
     url = (
         F.when(F.col("dataset") == "stations", stations)

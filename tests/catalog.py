@@ -15,6 +15,7 @@ from kerbside.plans import (
     station_reports,
     stations,
     vehicle_reports,
+    vehicles,
 )
 from kerbside.sources import requests, responses, xml
 from kerbside.streaming import jobs as streams
@@ -62,6 +63,10 @@ QUERIES = {
     "complaint_spike_detection": complaint_reports.run_complaint_spike_detection,
     "complaints_per_vehicle_spec": complaint_reports.run_complaints_per_vehicle_spec,
     "vehicle_ev_efficiency_by_class": vehicle_reports.run_vehicle_ev_efficiency_by_class,
+    "component_signal_ratio": complaint_reports.run_component_signal_ratio,
+    "station_monthly_changes": registry.run_station_monthly_changes,
+    "complaint_request_plan": vehicles.run_complaint_request_plan,
+    "vehicle_safety_job": vehicles.run_vehicle_safety_job,
     "nearest_fast_charger": charger_gaps.run_nearest_fast_charger,
     "complaint_spike_recalls": recalls.run_complaint_spike_recalls,
     "complaint_recall_overlap": recalls.run_complaint_recall_overlap,

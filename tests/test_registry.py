@@ -1,5 +1,6 @@
 """Stored tables give the same rows for any order of batches."""
 
+import datetime as dt
 import random
 import tempfile
 from collections import Counter
@@ -43,3 +44,19 @@ def test_a_late_version_takes_its_place(spark):
     days = [None if r.valid_from is None else r.valid_from.month for r in got]
     assert [r.station_name for r in got] == ["1", "a", "b", "d"] and days == [None, 1, 2, 3]
     assert [r.valid_to for r in got] == [*[r.valid_from for r in got[1:]], None]
+
+
+def test_monthly_changes_compare_the_registry_at_month_ends(spark):
+    def row(month, minute, **values):
+        return {"id": 1, "fuel_type_code": "ELEC", "fetched_at": dt.datetime(2026, month, 5), "updated_at": f"2026-01-01T00:{minute:02}:00Z",
+                "request_id": month * 100 + minute, **values}
+
+    feed = stations(spark, [
+        row(1, 1, city="A"), row(1, 1, id=2),
+        # Changes and is back at its former values within a month; then null becomes an empty text and list.
+        row(3, 2, city="B"), row(3, 3, city="A"), row(4, 4, city="A", zip="", ev_connector_types=[]),
+        # An older version that lands late is no change, and neither is a copy.
+        row(5, 0, city="C"), row(5, 1, id=2), row(5, 1, id=3), row(5, 1, id=3),
+    ])
+    got = {tuple(r) for r in registry.station_monthly_changes(feed).selectExpr("month", "id", "change", "array_join(changed_columns, ' ')").collect()}
+    assert got == {(dt.date(2026, 4, 1), 1, "changed", "ev_connector_types zip"), (dt.date(2026, 5, 1), 3, "added", "")}
