@@ -30,11 +30,15 @@ LATE_DAYS = 120
 
 def table_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A landed table read as a stream of its Parquet files (``pattern`` selects them)."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", pattern or f"{name}.parquet")
+    """A landed table read as a stream of its Parquet files: ``name.parquet``, be it one file or a folder
+    of them, or all files under ``folder`` whose names match ``pattern``."""
+    reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # A stream takes a single file only from a path with a wildcard.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _start(df: DataFrame, handler, checkpoint: str) -> StreamingQuery:

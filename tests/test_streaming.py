@@ -3,11 +3,13 @@
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbside.plans.registry import registry_table
 from kerbside.streaming import jobs as streams
+from tests.catalog import QUERIES
 from tests.compare import norm, reference_rows
 from tests.conftest import tables
 
@@ -116,3 +118,19 @@ def test_equal_landing_times_in_several_batches_give_the_one_batch_answer(spark)
     weeks = {r.week_start for r in streams.week_table(f"{out}/state/counts").read(spark).collect()}
     # The row filed on 8 January landed together with that of 1 June and stays; that of 15 January landed later and goes.
     assert weeks == {dt.date(2024, 12, 30), dt.date(2025, 5, 26), dt.date(2025, 1, 6), dt.date(2025, 6, 2)}
+
+
+def in_folders(spark, name, table):
+    """The table stored as a folder of several files, as Spark writes it."""
+    folder = tempfile.mkdtemp(prefix="kerbside-stream-")
+    spark.read.parquet(f"{tables('sf0.001')}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return QUERIES[name](spark, folder), QUERIES[name](spark, tables("sf0.001"))
+
+
+@pytest.mark.parametrize("name, table", [
+    ("complaint_component_stream", "complaint_feed"),
+])
+def test_a_table_of_several_files_streams_like_one_file(spark, name, table):
+    several, one = in_folders(spark, name, table)
+    rows = Counter(norm(tuple(r)) for r in several.collect())
+    assert rows and rows == Counter(norm(tuple(r)) for r in one.collect())
