@@ -130,6 +130,7 @@ def in_folders(spark, name, table):
 @pytest.mark.parametrize("name, table", [
     ("complaint_component_stream", "complaint_feed"),
     ("responses_stream_quarantine", "api_responses"),
+    ("station_registry_stream", "station_feed"),
 ])
 def test_a_table_of_several_files_streams_like_one_file(spark, name, table):
     several, one = in_folders(spark, name, table)
