@@ -131,6 +131,7 @@ def in_folders(spark, name, table):
     ("complaint_component_stream", "complaint_feed"),
     ("responses_stream_quarantine", "api_responses"),
     ("station_registry_stream", "station_feed"),
+    ("windowed_complaint_counts", "complaint_feed"),
 ])
 def test_a_table_of_several_files_streams_like_one_file(spark, name, table):
     several, one = in_folders(spark, name, table)
