@@ -60,3 +60,11 @@ def test_monthly_changes_compare_the_registry_at_month_ends(spark):
     ])
     got = {tuple(r) for r in registry.station_monthly_changes(feed).selectExpr("month", "id", "change", "array_join(changed_columns, ' ')").collect()}
     assert got == {(dt.date(2026, 4, 1), 1, "changed", "ev_connector_types zip"), (dt.date(2026, 5, 1), 3, "added", "")}
+
+
+def test_few_columns_of_the_registry_come_from_the_same_records(spark):
+    feed = spark.read.parquet(f"{tables('sf0.001')}/station_feed.parquet")
+    columns = ["station_name", "latitude", "ev_dc_fast_num"]
+    got, want = registry.latest_stations(feed, columns), registry.station_registry(feed).select("id", *columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
