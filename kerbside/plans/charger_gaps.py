@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.plans.registry import station_registry
+from kerbside.plans.registry import latest_stations
 from kerbside.plans.similarity import haversine_m
 from kerbside.session import checkpointed
 from kerbside.tables import read_table
 
 # Cubes of the finest cut have a side of 1/2^12 of the earth's radius, about 1.6 km; each cut is four times as fine.
-FINEST, CUT = 12, 2
+FINEST, CUT = 16, 2
 AXES = ["x", "y", "z"]
+STATION_COLUMNS = ["fuel_type_code", "status_code", "access_code", "latitude", "longitude", "ev_dc_fast_num"]
 
 
 def on_sphere(points: DataFrame) -> DataFrame:
@@ -44,12 +45,16 @@ def near_cubes(slow: DataFrame, fast: DataFrame) -> DataFrame:
             points.select(cube(cuts + 1).alias(side), cube(cuts).alias(f"{side}_in")).distinct()
             for side, points in (("slow", slow), ("fast", fast))
         ]
-        # All positions lie in one cube of the topmost cut.
-        pairs = inner[0].join(inner[1], F.col("slow") == F.col("fast")) if pairs is None else pairs.join(inner[0], "slow").join(inner[1], "fast")
+        # All positions lie in one cube of the topmost cut. The slow side is joined last and by a shuffle, so that
+        # all pairs of a slow cube are made in the task that then compares them, and none is moved.
+        if pairs is None:
+            pairs = inner[0].join(inner[1], F.col("slow") == F.col("fast"))
+        else:
+            pairs = pairs.join(inner[1], "fast").join(inner[0].hint("merge"), "slow")
         apart = [F.abs(F.col(f"slow_in.{axis}") - F.col(f"fast_in.{axis}")) for axis in AXES]
         least = sum(F.greatest(a - 1, F.lit(0)) * F.greatest(a - 1, F.lit(0)) for a in apart)
         most = sum((a + 1) * (a + 1) for a in apart)
-        reach = F.min(most).over(Window.partitionBy("slow_in"))
+        reach = F.min(most).over(Window.partitionBy("slow", "slow_in"))
         pairs = pairs.withColumns({"least": least, "reach": reach}).filter("least <= reach")
         pairs = pairs.select(F.col("slow_in").alias("slow"), F.col("fast_in").alias("fast"))
     return pairs
@@ -79,4 +84,5 @@ def nearest_fast_charger(registry: DataFrame) -> DataFrame:
 
 
 def run_nearest_fast_charger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nearest_fast_charger(station_registry(read_table(spark, tables_dir, "station_feed")))
+    feed = read_table(spark, tables_dir, "station_feed")
+    return nearest_fast_charger(latest_stations(feed, STATION_COLUMNS))

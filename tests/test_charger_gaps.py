@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from kerbside.plans.charger_gaps import nearest_fast_charger
+from kerbside.plans.charger_gaps import near_cubes, nearest_fast_charger, on_sphere
 
 FIELDS = "id long, latitude double, longitude double, ev_dc_fast_num double"
 
@@ -53,3 +53,10 @@ def test_ties_and_no_fast_station(spark):
     rows = [(1, 0.0, 0.0, None), (9, 1.0, 0.0, 1.0), (7, 1.0, 0.0, 1.0), (8, 60.0, 0.0, 1.0)]
     assert [r["nearest_id"] for r in nearest_fast_charger(registry(spark, rows)).collect()] == [7]
     assert [tuple(r) for r in nearest_fast_charger(registry(spark, rows[:1])).collect()] == [(1, None, None)]
+
+
+def test_pairs_of_cubes_are_compared_where_they_are_made(spark):
+    points = on_sphere(spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0)], "id long, latitude double, longitude double"))
+    plan = near_cubes(points, points)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(slow#" in plan
+    assert "hashpartitioning(slow_in#" not in plan
