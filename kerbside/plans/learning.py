@@ -93,10 +93,13 @@ def component_from_summary(feed: DataFrame, min_share_of_top: float = 0.8, terms
     separate the components (ANOVA F-test) are selected first. A multinomial naive Bayes model
     is then trained on one row per (complaint, component); its posterior gives the most likely
     component plus any other reaching ``min_share_of_top`` of the top posterior. Both fits are
-    distributed aggregations over the training rows.
+    distributed aggregations over the training rows. The features are stored once, because every
+    step of the fits reads them.
     """
     recs = component_labels(feed)
-    train = recs.filter(~held_out("odiNumber")).select("odiNumber", "summary", F.explode("labels").alias("component"))
+    features = Pipeline(stages=text_features(out="_all", idf=False, bits=16)).fit(recs)
+    recs = checkpointed(features.transform(recs).select("odiNumber", "labels", "_all"))
+    train = recs.filter(~held_out("odiNumber")).select("_all", F.explode("labels").alias("component"))
     indexer = StringIndexer(inputCol="component", outputCol="label", handleInvalid="skip").fit(train)
     names = indexer.labelsArray[0]
     selector = (
@@ -104,10 +107,10 @@ def component_from_summary(feed: DataFrame, min_share_of_top: float = 0.8, terms
                                   selectionMode="numTopFeatures")
         .setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(terms)
     )
-    model = Pipeline(stages=text_features(out="_all", idf=False, bits=16) + [
+    model = Pipeline(stages=[
         selector, NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),
     ]).fit(indexer.transform(train))
-    test = recs.filter(held_out("odiNumber")).select("odiNumber", "summary")
+    test = recs.filter(held_out("odiNumber"))
     probs = model.transform(test).select("odiNumber", vector_to_array("probability").alias("p"))
     top = F.array_max("p")
     picked = F.filter(

@@ -77,3 +77,9 @@ def test_complaints_without_a_narrative_are_scored_too(spark, learn):
     silent = feed.withColumn("summary", F.expr("if(odiNumber % 3 = 0, null, summary)"))
     asked = silent.filter("odiNumber % 5 = 0" + (" and components is not null" if learn is learning.component_from_summary else ""))
     assert learn(silent).count() == asked.select("odiNumber").distinct().count()
+
+
+def test_component_features_are_stored_once(spark):
+    feed = read(spark, "complaint_feed", "sf0.001")
+    assert feed.inputFiles()
+    assert not learning.component_from_summary(feed).inputFiles()
