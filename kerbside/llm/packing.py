@@ -38,6 +38,7 @@ SHORTEST = 256
 CHOICE = 32
 REMAINDERS = 256
 MOST_WORDS = 1_000_000
+AT_ONCE = 1024
 CLOSING = ".,!?;:"
 
 
@@ -52,39 +53,53 @@ class WordTokens:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.forget()
 
     def forget(self) -> None:
-        self.place = {"": 0}
+        self.known = pa.array([""], pa.large_string())
         self.ids, self.cuts = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
-    def places(self, words: list[str]) -> np.ndarray:
-        new = list(dict.fromkeys(w for w in words if w not in self.place))
-        if new:
-            # In parts: the tokenizer returns far more for each word than its ids.
-            found = [
-                e.ids for k in range(0, len(new), 4096)
-                for e in self.tokenizer.encode_batch_fast(new[k:k + 4096], add_special_tokens=False)
-            ]
-            ends = self.cuts[-1] + np.cumsum([len(x) for x in found])
-            self.place.update(zip(new, itertools.count(len(self.cuts) - 1)))
-            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
-            self.cuts = np.concatenate([self.cuts, ends])
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each word are; those of new words are found first."""
+        words = words.cast(pa.large_string())
+        place = pc.index_in(words, value_set=self.known)
+        if place.null_count:
+            missing = words.filter(place.is_null())
+            new = missing.unique()
+            self.learn(new)
+            place = pc.replace_with_mask(
+                place, place.is_null(), pc.add(pc.index_in(missing, value_set=new), pa.scalar(len(self.known), pa.int32()))
+            )
+            self.known = pa.concat_arrays([self.known, new])
+        return place.to_numpy(zero_copy_only=False)
+
+    def learn(self, new: pa.Array) -> None:
+        ids, counts = [self.ids], []
+        for k in range(0, len(new), AT_ONCE):
+            # Many words in one call, each still tokenized apart.
+            words = new.slice(k, AT_ONCE).to_pylist()
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+        self.ids = np.concatenate(ids)
+        self.cuts = np.concatenate([self.cuts, self.cuts[-1] + np.cumsum(np.concatenate(counts))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``END``, and where each text begins and ends."""
-        if len(self.place) > MOST_WORDS:
+        if len(self.known) > MOST_WORDS:
             self.forget()
         words = split_words(texts)
         known = words.vocabulary
         known = pc.if_else(pc.string_is_ascii(known), pc.ascii_lower(known), known)
         apart = pc.match_substring_regex(known, f"[0-9A-Za-z][{CLOSING}]+$")
         cores = pc.if_else(apart, pc.utf8_rtrim(known, CLOSING), known)
-        cores = cores.to_pylist()
-        tails = [w[len(c):] for w, c in zip(known.to_pylist(), cores, strict=True)]
-        parts = np.stack([self.places(cores), self.places(tails)], axis=1)[words.code].ravel()
-        del known, cores, tails
+        tails = np.zeros(len(known), np.int64)
+        marks = pc.replace_substring_regex(known.filter(apart), f"^.*[^{CLOSING}]", "")
+        tails[apart.to_numpy(zero_copy_only=False)] = self.places(marks)
+        parts = np.stack([self.places(cores), tails], axis=1)[words.code].ravel()
+        del known, cores, marks
         length = np.diff(self.cuts)[parts]
         at = np.cumsum(length)
         total = int(at[-1]) if len(at) else 0

@@ -141,6 +141,19 @@ def test_odd_words_are_tokenized_as_in_whole_texts():
         assert list(ids[a:b]) == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END], text
 
 
+def test_many_words_are_tokenized_apart_and_whole():
+    import pyarrow as pa
+
+    plain = Tokenizer.from_file(packing.word_tokenizer())
+    limited = Tokenizer.from_file(packing.word_tokenizer())
+    limited.enable_truncation(3)
+    limited.enable_padding(length=5)
+    texts = [" ".join(f"unheard{i}of{i}, {i}" for i in range(k, k + 900)) for k in (0, 600, 1500)]
+    ids, cuts = packing.WordTokens(limited.to_str()).encode(pa.array(texts))
+    for text, a, b in zip(texts, cuts, cuts[1:], strict=False):
+        assert list(ids[a:b]) == [*plain.encode(text, add_special_tokens=False).ids, packing.END]
+
+
 def test_what_is_left_gets_a_window_that_holds_it(spark):
     docs = spark.createDataFrame([(1, "a " * 3000)], "doc_id long, text string")
     rows = packing.pack_documents(docs, packing.word_tokenizer()).collect()
