@@ -181,7 +181,11 @@ def text_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def set_signatures(docs: DataFrame, text_col: str) -> DataFrame:
     """(signature, key) of every set. Each task gives those of equal sets only once, so that a
-    text copied very often doesn't flood its signatures."""
+    text copied very often doesn't flood its signatures.
+
+    Signatures are by far the most that a join moves, so they have 48 bits. Different ones that are equal
+    by chance only lead to a few more comparisons.
+    """
 
     def run(batches):
         seen = np.zeros(0, np.int64)
@@ -195,9 +199,10 @@ def set_signatures(docs: DataFrame, text_col: str) -> DataFrame:
             of[ids[new]] = new
             use = of[row] >= 0
             owner, sign = signatures(row[use], shingle[use])
-            yield pa.RecordBatch.from_arrays([pa.array(sign.view(np.int64)), pa.array(key[of[owner]])], ["signature", "key"])
+            short = (sign >> np.uint64(16)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(key[of[owner]]), pa.array(short)], ["key", "signature"])
 
-    return map_parts(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), run, "signature long, key long")
+    return map_parts(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), run, "key long, signature long")
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
@@ -279,11 +284,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and blank texts have empty sets and are linked with nothing. Ids must be whole numbers; other
     columns are ignored.
     """
+    # These need the most disk, so they come before anything else is stored.
+    shared = stored(shared_signatures(set_signatures(docs, text_col)), "common-signatures")
     measured = stored(text_sets(docs, id_col, text_col), "shingle-sets")
     classes = stored(measured.filter("key is not null").groupBy("key").agg(
         F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     ), "shingle-classes")
-    shared = shared_signatures(set_signatures(docs, text_col))
     members = stored(shared.join(classes.select("key", "first"), "key").select("signature", "first"), "shared-signatures")
     links = None
     for most in (FIRST_LINKS, None):

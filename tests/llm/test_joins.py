@@ -62,6 +62,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, root in expected.items() if i == root}
 
 
+def test_signatures_are_short_and_come_before_other_stored_tables(spark, monkeypatch):
+    docs = spark.createDataFrame(near_texts(), "doc_id long, text string")
+    names, whole = [], shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda rows, name: names.append(name) or whole(rows, name))
+    shingle_join.near_duplicates(docs)
+    assert names[0] == "common-signatures"
+    signed = shingle_join.set_signatures(docs, "text")
+    assert not signed.isEmpty() and signed.filter("signature < 0 or signature >= shiftleft(1L, 48)").isEmpty()
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shingle_join.near_duplicates(docs).count() == 0
