@@ -2,8 +2,8 @@
 complaint narratives, rated EV range from efficiency, narrative topics and station clusters.
 
 Training and scoring are distributed ``pyspark.ml`` pipelines (hashed term features, IDF,
-logistic regression, naive Bayes, linear regression, LDA, k-means); nothing but fitted model
-parameters is collected to Spark's driver. Records are split into training and held-out rows
+logistic regression, naive Bayes, linear regression, k-means), and topics are fitted by
+``kerbside.operators.topics``; nothing but fitted model parameters is collected to Spark's driver. Records are split into training and held-out rows
 by key: keys divisible by 5 are held out and scored.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.dedup import first_per_key
+from kerbside.operators.topics import learn_topics, with_main_topic
 from kerbside.plans.complaint_reports import listed_components
 from kerbside.plans.registry import station_registry, vehicle_latest_specs
 from kerbside.plans.similarity import haversine_m
@@ -148,28 +149,23 @@ def ev_range_regression(specs: DataFrame) -> DataFrame:
 def complaint_topic_clusters(feed: DataFrame, topics: int = 12) -> DataFrame:
     """Topic of every complaint narrative (LDA over its words), with the topic's leading terms.
 
-    Topics group narratives by shared vocabulary, independent of the component codes filed.
+    Topics group narratives by shared vocabulary, independent of the component codes filed. The word counts
+    are stored once, because every pass of the fit reads them.
     """
     recs = earliest_complaints(feed, ["summary", "components"]).filter(F.col("summary").isNotNull())
-    pipeline = Pipeline(stages=[
+    words = Pipeline(stages=[
         RegexTokenizer(inputCol="summary", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
         StopWordsRemover(inputCol="_words", outputCol="_kept"),
         CountVectorizer(inputCol="_kept", outputCol="features", vocabSize=1 << 24),
-        LDA(k=topics, maxIter=10, seed=7, optimizer="online", subsamplingRate=1.0, featuresCol="features"),
-    ])
-    model = pipeline.fit(recs)
-    vocab = model.stages[2].vocabulary
-    lda = model.stages[3]
-    terms = lda.describeTopics(8).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: F.array(*[F.lit(w) for w in vocab])[i]).alias("top_terms"),
+    ]).fit(recs)
+    counted = checkpointed(words.transform(recs).select("odiNumber", "components", "features"))
+    learned = learn_topics(counted, topics)
+    vocab = words.stages[2].vocabulary
+    leading = [(t, [vocab[w] for w in ws]) for t, ws in enumerate(learned.leading_words(8))]
+    terms = feed.sparkSession.createDataFrame(leading, "topic int, top_terms array<string>")
+    return with_main_topic(counted, learned).join(F.broadcast(terms), "topic").select(
+        "odiNumber", "topic", "topic_weight", "top_terms", "components"
     )
-    dist = model.transform(recs).select("odiNumber", "components", vector_to_array("topicDistribution").alias("d"))
-    best = dist.select(
-        "odiNumber", "components", F.array_position("d", F.array_max("d")).cast("int").alias("_pos"),
-        F.array_max("d").alias("topic_weight"),
-    ).withColumn("topic", F.col("_pos") - 1).drop("_pos")
-    return best.join(F.broadcast(terms), "topic").select("odiNumber", "topic", "topic_weight", "top_terms", "components")
 
 
 def station_geo_clusters(feed: DataFrame, clusters: int = 40) -> DataFrame:
